@@ -1,5 +1,5 @@
 -- Shared definitions of the days, priced and popularity tables.
-WITH l AS (
+WITH listing_rows AS (
     SELECT id,
            nullif(host_is_superhost, 'N/A') AS host_is_superhost,
            nullif(host_response_time, 'N/A') AS host_response_time,
@@ -40,7 +40,7 @@ days AS (
            l.require_guest_profile_picture, l.require_guest_phone_verification,
            CAST(year(c.date) AS INTEGER) AS year,
            CAST(month(c.date) AS INTEGER) AS month
-    FROM calendar c LEFT JOIN l ON c.listing_id = l.id
+    FROM calendar c LEFT JOIN listing_rows l ON c.listing_id = l.id
 ),
 priced AS (
     SELECT * FROM days WHERE price IS NOT NULL AND date IS NOT NULL AND id IS NOT NULL
