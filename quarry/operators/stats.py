@@ -37,54 +37,50 @@ def correlation_pairs(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     when fewer than two such rows exist or either variable is constant on
     them.
 
-    Rows are grouped by their pattern of present variables; per pattern
-    one aggregation sums the centred values, their cross products and keeps
-    each variable's range.  Pairs then combine the patterns in which both
-    variables are present.  The number of patterns is small, so the cost
-    is one scan with a narrow aggregation, for any number of variables.
-    Values are centred on the column means (a small first job) so that the
-    sums keep their precision.
+    Rows are grouped by their pattern of present variables; one
+    aggregation computes, per pattern, the count, means, ranges and
+    population co-moments (Spark's numerically stable covariance).  The
+    patterns are few (at most one per combination of missing variables),
+    so they are merged per pair on the driver with the exact pooled
+    covariance formula.  Cost: one scan and one narrow aggregation for any
+    number of rows.
     """
     names = list(variables)
     pairs = [(i, j) for i in range(len(names)) for j in range(i)]
+    spark = df.sparkSession
+    schema = "var_1 string, var_2 string, r double"
     if not pairs:
-        return df.sparkSession.createDataFrame([], "var_1 string, var_2 string, r double")
+        return spark.createDataFrame([], schema)
     q = [quote(c) for c in names]
-    centre_row = df.agg(*[F.expr(f"avg(CAST({c} AS DOUBLE))").alias(f"c{i}")
-                          for i, c in enumerate(q)]).first()
-    centre = [float(centre_row[f"c{i}"] or 0.0) for i in range(len(names))]
-    z = [f"coalesce(CAST({c} AS DOUBLE) - ({centre[i]!r}), 0D)" for i, c in enumerate(q)]
+    v = [f"CAST({c} AS DOUBLE)" for c in q]
     bits = " + ".join(f"IF({c} IS NULL, 0, {1 << i})" for i, c in enumerate(q))
     aggs = ["count(1) AS n"]
-    for i, c in enumerate(q):
-        aggs += [f"sum({z[i]}) AS s{i}", f"min(CAST({c} AS DOUBLE)) AS lo{i}",
-                 f"max(CAST({c} AS DOUBLE)) AS hi{i}", f"sum({z[i]} * {z[i]}) AS q{i}_{i}"]
-    aggs += [f"sum({z[i]} * {z[j]}) AS q{i}_{j}" for i, j in pairs]
-    per_pattern = df.groupBy(F.expr(bits).alias("pattern")).agg(*[F.expr(a) for a in aggs])
-    cells = ", ".join(
-        f"named_struct('k', {k}, 'on', (pattern & {(1 << i) | (1 << j)}) = "
-        f"{(1 << i) | (1 << j)}, 'n', n, 'sy', s{i}, 'sx', s{j}, 'qyy', q{i}_{i}, "
-        f"'qxx', q{j}_{j}, 'qxy', q{i}_{j}, 'ylo', lo{i}, 'yhi', hi{i}, "
-        f"'xlo', lo{j}, 'xhi', hi{j})"
-        for k, (i, j) in enumerate(pairs))
-    long = per_pattern.select(F.expr(f"inline(array({cells}))")).filter("on")
-    per_pair = long.groupBy("k").agg(
-        F.sum("n").alias("n"), F.sum("sy").alias("sy"), F.sum("sx").alias("sx"),
-        F.sum("qyy").alias("qyy"), F.sum("qxx").alias("qxx"), F.sum("qxy").alias("qxy"),
-        F.min("ylo").alias("ylo"), F.max("yhi").alias("yhi"),
-        F.min("xlo").alias("xlo"), F.max("xhi").alias("xhi"))
-    n = F.col("n").cast("double")
-    sxx = F.col("qxx") - F.col("sx") * F.col("sx") / n
-    syy = F.col("qyy") - F.col("sy") * F.col("sy") / n
-    sxy = F.col("qxy") - F.col("sx") * F.col("sy") / n
-    varies = (F.col("ylo") < F.col("yhi")) & (F.col("xlo") < F.col("xhi"))
-    r = F.when((F.col("n") >= 2) & varies & (sxx > 0) & (syy > 0),
-               sxy / F.sqrt(sxx * syy))
-    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-    labels = df.sparkSession.createDataFrame(
-        [(k, names[i], names[j]) for k, (i, j) in enumerate(pairs)],
-        "k int, var_1 string, var_2 string")
-    return labels.join(per_pair, "k", "left").select("var_1", "var_2", r.alias("r"))
+    for i in range(len(names)):
+        aggs += [f"avg({v[i]}) AS m{i}", f"min({v[i]}) AS lo{i}", f"max({v[i]}) AS hi{i}",
+                 f"covar_pop({v[i]}, {v[i]}) AS c{i}_{i}"]
+    aggs += [f"covar_pop({v[i]}, {v[j]}) AS c{i}_{j}" for i, j in pairs]
+    patterns = df.groupBy(F.expr(bits).alias("pattern")).agg(*[F.expr(a) for a in aggs]) \
+        .collect()
+    rows = []
+    for i, j in pairs:
+        mask = (1 << i) | (1 << j)
+        parts = [p for p in patterns if (p["pattern"] & mask) == mask]
+        n = sum(p["n"] for p in parts)
+        r = None
+        if n >= 2:
+            lo_i, hi_i = min(p[f"lo{i}"] for p in parts), max(p[f"hi{i}"] for p in parts)
+            lo_j, hi_j = min(p[f"lo{j}"] for p in parts), max(p[f"hi{j}"] for p in parts)
+            if lo_i < hi_i and lo_j < hi_j:
+                mi = sum(p["n"] * p[f"m{i}"] for p in parts) / n
+                mj = sum(p["n"] * p[f"m{j}"] for p in parts) / n
+                sxy = sum(p["n"] * (p[f"c{i}_{j}"] + (p[f"m{i}"] - mi) * (p[f"m{j}"] - mj))
+                          for p in parts)
+                sxx = sum(p["n"] * (p[f"c{i}_{i}"] + (p[f"m{i}"] - mi) ** 2) for p in parts)
+                syy = sum(p["n"] * (p[f"c{j}_{j}"] + (p[f"m{j}"] - mj) ** 2) for p in parts)
+                if sxx > 0 and syy > 0:
+                    r = max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
+        rows.append((names[i], names[j], r))
+    return spark.createDataFrame(rows, schema)
 
 
 def _moments(df: DataFrame, y: str, xs: Sequence[str]) -> dict[str, float]:

@@ -45,9 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
     When neither is set and the session is local, a new private folder is
-    created and registered as the checkpoint directory; a cluster session
-    without the setting is an error, since a machine-local folder would not
-    be visible to the executors.
+    created and registered as the context's checkpoint directory, so later
+    sessions of the same application find the same folder; a cluster
+    session without the setting is an error, since a machine-local folder
+    would not be visible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -59,7 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a shared folder before running this job")
         root = tempfile.mkdtemp(prefix="quarry-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = jdir.get() if jdir.isDefined() else root
     return root
 
 
