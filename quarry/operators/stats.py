@@ -37,13 +37,13 @@ def correlation_pairs(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     when fewer than two such rows exist or either variable is constant on
     them.
 
-    Rows are grouped by their pattern of present variables; one
-    aggregation computes, per pattern, the count, means, ranges and
-    population co-moments (Spark's numerically stable covariance).  The
-    patterns are few (at most one per combination of missing variables),
-    so they are merged per pair on the driver with the exact pooled
-    covariance formula.  Cost: one scan and one narrow aggregation for any
-    number of rows.
+    Rows are grouped by their pattern of present variables, of which there
+    are few (one per combination of missing variables).  A first
+    aggregation gives each pattern's count, means and ranges; a second sums
+    the products of deviations from the pattern's own means, which keeps
+    full precision with plain sums.  The per-pattern moments are merged per
+    pair on the driver with the exact pooled formula.  Cost: two scans with
+    narrow aggregations, for any number of rows.
     """
     names = list(variables)
     pairs = [(i, j) for i in range(len(names)) for j in range(i)]
@@ -54,17 +54,33 @@ def correlation_pairs(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     q = [quote(c) for c in names]
     v = [f"CAST({c} AS DOUBLE)" for c in q]
     bits = " + ".join(f"IF({c} IS NULL, 0, {1 << i})" for i, c in enumerate(q))
-    aggs = ["count(1) AS n"]
+    keyed = df.select(F.expr(bits).alias("pattern"), *[F.expr(x).alias(f"v{i}")
+                                                       for i, x in enumerate(v)])
+    first = [F.count(F.lit(1)).alias("n")]
     for i in range(len(names)):
-        aggs += [f"avg({v[i]}) AS m{i}", f"min({v[i]}) AS lo{i}", f"max({v[i]}) AS hi{i}",
-                 f"covar_pop({v[i]}, {v[i]}) AS c{i}_{i}"]
-    aggs += [f"covar_pop({v[i]}, {v[j]}) AS c{i}_{j}" for i, j in pairs]
-    patterns = df.groupBy(F.expr(bits).alias("pattern")).agg(*[F.expr(a) for a in aggs]) \
-        .collect()
+        first += [F.avg(f"v{i}").alias(f"m{i}"), F.min(f"v{i}").alias(f"lo{i}"),
+                  F.max(f"v{i}").alias(f"hi{i}")]
+    patterns = {p["pattern"]: p.asDict() for p in keyed.groupBy("pattern").agg(*first).collect()}
+    if not patterns:
+        return spark.createDataFrame([(names[i], names[j], None) for i, j in pairs], schema)
+
+    def mean_of(i: int) -> str:
+        arms = " ".join(f"WHEN {k} THEN {p[f'm{i}']!r}" for k, p in patterns.items()
+                        if p[f"m{i}"] is not None)
+        return f"(CASE pattern {arms} ELSE 0D END)" if arms else "0D"
+
+    dev = [F.coalesce(F.col(f"v{i}") - F.expr(mean_of(i)), F.lit(0.0))
+           for i in range(len(names))]
+    centred = keyed.select("pattern", *[d.alias(f"d{i}") for i, d in enumerate(dev)])
+    second = [F.sum(F.col(f"d{i}") * F.col(f"d{i}")).alias(f"c{i}_{i}")
+              for i in range(len(names))]
+    second += [F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"c{i}_{j}") for i, j in pairs]
+    for p in centred.groupBy("pattern").agg(*second).collect():
+        patterns[p["pattern"]].update(p.asDict())
     rows = []
     for i, j in pairs:
         mask = (1 << i) | (1 << j)
-        parts = [p for p in patterns if (p["pattern"] & mask) == mask]
+        parts = [p for k, p in patterns.items() if (k & mask) == mask]
         n = sum(p["n"] for p in parts)
         r = None
         if n >= 2:
@@ -73,25 +89,31 @@ def correlation_pairs(df: DataFrame, variables: Sequence[str]) -> DataFrame:
             if lo_i < hi_i and lo_j < hi_j:
                 mi = sum(p["n"] * p[f"m{i}"] for p in parts) / n
                 mj = sum(p["n"] * p[f"m{j}"] for p in parts) / n
-                sxy = sum(p["n"] * (p[f"c{i}_{j}"] + (p[f"m{i}"] - mi) * (p[f"m{j}"] - mj))
+                sxy = sum(p[f"c{i}_{j}"] + p["n"] * (p[f"m{i}"] - mi) * (p[f"m{j}"] - mj)
                           for p in parts)
-                sxx = sum(p["n"] * (p[f"c{i}_{i}"] + (p[f"m{i}"] - mi) ** 2) for p in parts)
-                syy = sum(p["n"] * (p[f"c{j}_{j}"] + (p[f"m{j}"] - mj) ** 2) for p in parts)
+                sxx = sum(p[f"c{i}_{i}"] + p["n"] * (p[f"m{i}"] - mi) ** 2 for p in parts)
+                syy = sum(p[f"c{j}_{j}"] + p["n"] * (p[f"m{j}"] - mj) ** 2 for p in parts)
                 if sxx > 0 and syy > 0:
                     r = max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
         rows.append((names[i], names[j], r))
     return spark.createDataFrame(rows, schema)
 
 
-def _moments(df: DataFrame, y: str, xs: Sequence[str]) -> dict[str, float]:
-    """n, means, population covariances and raw second moments, in one pass."""
+def _moments(df: DataFrame, y: str, xs: Sequence[str], intercept: bool) -> dict[str, float]:
+    """n, means and second moments in one pass.
+
+    With an intercept, population covariances (Spark's numerically stable
+    co-moments); without one, raw second moments (averages of products).
+    """
     names = [*xs, y]
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(_d(c)).alias(f"m_{i}") for i, c in enumerate(names)]
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
-            aggs.append(F.covar_pop(_d(a), _d(b)).alias(f"c_{i}_{j}"))
-            aggs.append(F.avg(_d(a) * _d(b)).alias(f"r_{i}_{j}"))
+            if intercept:
+                aggs.append(F.covar_pop(_d(a), _d(b)).alias(f"c_{i}_{j}"))
+            else:
+                aggs.append(F.avg(_d(a) * _d(b)).alias(f"r_{i}_{j}"))
     return df.agg(*aggs).first().asDict()
 
 
@@ -100,7 +122,7 @@ class _Fit:
 
     def __init__(self, df: DataFrame, y: str, xs: Sequence[str], intercept: bool):
         self.y, self.xs, self.intercept = y, list(xs), intercept
-        m = _moments(df, y, xs)
+        m = _moments(df, y, xs, intercept)
         p = len(xs)
         self.n = int(m["n"])
         if self.n == 0:
@@ -110,8 +132,10 @@ class _Fit:
         raw = np.zeros((p + 1, p + 1))
         for i in range(p + 1):
             for j in range(i + 1):
-                cov[i, j] = cov[j, i] = m[f"c_{i}_{j}"]
-                raw[i, j] = raw[j, i] = m[f"r_{i}_{j}"]
+                if intercept:
+                    cov[i, j] = cov[j, i] = m[f"c_{i}_{j}"]
+                else:
+                    raw[i, j] = raw[j, i] = m[f"r_{i}_{j}"]
         n = float(self.n)
         if intercept:
             sxx, sxy = n * cov[:p, :p], n * cov[:p, p]

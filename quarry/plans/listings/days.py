@@ -119,6 +119,12 @@ def clean_days(calendar: DataFrame, listings: DataFrame,
         return wanted is None or name in wanted
 
     listings = listing_text_as_null(listings)
+    # Listing columns that are always kept can be parsed before the join,
+    # once per listing instead of once per calendar row.
+    early = [c for c in [*MONEY_COLUMNS, *PERCENT_COLUMNS]
+             if c in protected and c in listings.columns and c != "price"]
+    listings = listings.withColumns({
+        c: parse_money(c) if c in MONEY_COLUMNS else parse_percent(c) for c in early})
     sparse_candidates = [c for c in listings.columns if could_survive(c)]
     if sparse_candidates:
         listings = drop_sparse_columns(
@@ -138,8 +144,9 @@ def clean_days(calendar: DataFrame, listings: DataFrame,
         joined = drop_constant_columns(
             joined, keep=[c for c in joined.columns if c not in constant_candidates])
     joined = joined.withColumns({
-        **{c: parse_money(c) for c in MONEY_COLUMNS if c in joined.columns},
-        **{c: parse_percent(c) for c in PERCENT_COLUMNS if c in joined.columns},
+        **{c: parse_money(c) for c in MONEY_COLUMNS if c in joined.columns and c not in early},
+        **{c: parse_percent(c) for c in PERCENT_COLUMNS
+           if c in joined.columns and c not in early},
     })
     joined = drop_columns(joined, TEXT_AND_LOCATION_COLUMNS)
     return joined if columns is None else joined.select(*columns)

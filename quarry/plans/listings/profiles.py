@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from quarry.operators.profile import (
     constant_flags,
     missing_profile,
     missing_report,
+    per_column_agg,
     schema_profile,
     sparse_columns,
 )
 from quarry.plans.listings.days import listing_text_as_null, read_calendar, read_listings
+from quarry.session import checkpoint_root
 
 
 def listings_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,23 +46,40 @@ def listings_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
 def constant_day_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of the calendar-to-listings join that hold one single value.
 
-    The listing columns travel as one struct so that names shared by both
-    tables (``price``) stay apart; unmatched calendar rows carry a null
-    struct, so every listing field is null there.  One aggregation over the
-    join tests all columns of both tables.
+    A left join only repeats rows and adds nulls, so the join itself is
+    never built: a calendar column has the values it has in the calendar
+    (every calendar row occurs in the join), and a listing column has the
+    values of the listings that some calendar row matches, plus null when
+    some calendar row matches no listing.  The listing side is therefore a
+    listings-sized aggregation over the matched listings; the calendar side
+    is one aggregation over its own columns.
     """
     calendar = read_calendar(spark, folder)
-    calendar = calendar.select([
-        F.nullif(F.col(f.name), F.lit("N/A")).alias(f.name)
-        if isinstance(f.dataType, StringType) else F.col(f.name)
-        for f in calendar.schema.fields])
     listings = listing_text_as_null(read_listings(spark, folder))
-    packed = listings.select(F.col("id").alias("__key"),
-                             F.struct(*listings.columns).alias("__l"))
-    joined = calendar.join(packed, calendar["listing_id"] == packed["__key"], "left")
-    flat = joined.select(
-        *[F.col(c).alias(f"calendar__{c}") for c in calendar.columns],
-        *[F.col(f"__l.{c}").alias(f"listings__{c}") for c in listings.columns])
-    flags = constant_flags(flat, na_token=None)
-    parts = F.split(F.col("column_name"), "__", 2)
-    return flags.select(parts[0].alias("source_table"), parts[1].alias("column_name"))
+    if calendar.limit(1).count() == 0:
+        return spark.createDataFrame([], "source_table string, column_name string")
+    ids = calendar.select(F.col("listing_id").alias("id")).distinct()
+    checkpoint_root(spark)
+    # Listing-sized; stored once in the checkpoint folder so that every
+    # column chunk below reads it instead of recomputing the calendar ids.
+    matched = listings.join(ids, "id", "left_semi").checkpoint()
+    unmatched = calendar.join(listings.select(F.col("id").alias("listing_id")), "listing_id",
+                              "left_anti").limit(1).count() > 0
+    calendar_flags = constant_flags(calendar).select(
+        F.lit("calendar").alias("source_table"), "column_name")
+    stats = per_column_agg(matched, listings.columns, {
+        "rows": lambda q, t: "count(1)",
+        "present": lambda q, t: f"count({q})",
+        "same": lambda q, t: f"min({q}) = max({q})",
+    })
+    present, rows = F.col("present"), F.col("rows")
+    if unmatched:
+        constant = present == 0
+    else:
+        constant = (rows > 0) & ((present == 0) | ((present == rows)
+                                                   & F.coalesce(F.col("same"), F.lit(False))))
+    names = spark.createDataFrame([(i + 1, c) for i, c in enumerate(listings.columns)],
+                                  "position int, column_name string")
+    listing_flags = (names.join(stats.filter(constant), "position")
+                     .select(F.lit("listings").alias("source_table"), "column_name"))
+    return calendar_flags.unionByName(listing_flags)

@@ -95,19 +95,23 @@ def category_label_names(spark: SparkSession, folder: str) -> DataFrame:
 def label_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per label: rows whose item ends in 0, in 1, in anything else, or lack it.
 
-    One global aggregation over the raw categories, repeats counting.
+    Each raw categories row (repeats counting) becomes one (label, value)
+    cell per label, and the cells are counted per label: a narrow grouped
+    aggregation that combines on the map side.
     """
     cats = read_categories(spark, folder)
     labels = label_names(cats)
-    entries = []
-    for lb in labels:
-        v = label_item_value("categories", lb)
-        entries.append(F.struct(
-            F.lit(lb).alias("label"),
-            F.count_if(v == "0").alias("zeros"), F.count_if(v == "1").alias("ones"),
-            F.count_if(v.isNotNull() & ~v.isin("0", "1")).alias("others"),
-            F.count_if(v.isNull()).alias("missing")))
-    return cats.agg(F.array(*entries).alias("p")).select(F.inline("p"))
+    cells = F.array(*[F.struct(F.lit(lb).alias("label"),
+                               label_item_value("categories", lb).alias("v"))
+                      for lb in labels])
+    long = cats.select(F.inline(cells))
+    v = F.col("v")
+    out = long.groupBy("label").agg(
+        F.count_if(v == "0").alias("zeros"), F.count_if(v == "1").alias("ones"),
+        F.count_if(v.isNotNull() & ~v.isin("0", "1")).alias("others"),
+        F.count_if(v.isNull()).alias("missing"))
+    order = F.create_map(*[x for i, lb in enumerate(labels) for x in (F.lit(lb), F.lit(i))])
+    return out.orderBy(order[F.col("label")])
 
 
 def messages_etl(spark: SparkSession, folder: str) -> DataFrame:
