@@ -81,15 +81,17 @@ def document_frequencies(counts: DataFrame) -> DataFrame:
                                       F.count(F.lit(1)).alias("doc_freq"))
 
 
-def vocabulary(counts: DataFrame, size: int | None = 10000) -> DataFrame:
-    """(term, rank, total_count, doc_freq): terms by total count, then term.
+def vocabulary(counts: DataFrame, size: int = 10000) -> DataFrame:
+    """(term, rank, total_count, doc_freq): the ``size`` terms of highest total count.
 
-    The cut is a distributed top-k (each task keeps its best ``size``), so
-    only ``size`` rows meet in the final ranking.
+    Ties are broken by term.  The cut is a distributed top-k (each task
+    keeps its best ``size``), so only ``size`` rows meet in the final
+    ranking window.
     """
+    if size <= 0:
+        raise ValueError("size must be positive")
     freq = document_frequencies(counts)
-    ordered = freq.orderBy(F.desc("total_count"), F.asc("term"))
-    top = ordered.limit(size) if size is not None else ordered
+    top = freq.orderBy(F.desc("total_count"), F.asc("term")).limit(size)
     w = Window.orderBy(F.desc("total_count"), F.asc("term"))
     return top.select("term", F.row_number().over(w).cast("int").alias("rank"),
                       F.col("total_count").cast("bigint"), F.col("doc_freq").cast("bigint"))

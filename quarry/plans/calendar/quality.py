@@ -61,9 +61,12 @@ def flag_calendar(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     spreads evenly however large a group is.
     """
     cal = calendar.select(*CALENDAR_COLUMNS).withColumn("__row", F.monotonically_increasing_id())
-    firsts = (cal.groupBy(*CALENDAR_COLUMNS).agg(F.min("__row").alias("__first"))
-              .select(F.col("__first"), F.lit(True).alias("__is_first")))
-    conflict_days = (day_states(calendar).filter(F.col("states") > 1)
+    # One aggregation over identical-row groups serves both row checks: the
+    # first id of each group, and the number of distinct states per day.
+    groups = cal.groupBy(*CALENDAR_COLUMNS).agg(F.min("__row").alias("__first"))
+    firsts = groups.select(F.col("__first"), F.lit(True).alias("__is_first"))
+    conflict_days = (groups.groupBy("listing_id", "date").agg(F.count(F.lit(1)).alias("states"))
+                     .filter(F.col("states") > 1)
                      .select("listing_id", "date", F.lit(True).alias("__conflict")))
     first_day, last_day = span_start(calendar, 365)
     checked = key_membership(cal, listings, "listing_id", "id", "__known")
