@@ -8,8 +8,6 @@ another order still get the right values.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,23 +49,40 @@ def label_names(categories: DataFrame) -> list[str]:
     return [r["label"] for r in rows]
 
 
-def label_item_value(packed: Column | str, label: str) -> Column:
-    """The character after ``label-`` in the item equal to the label name, ``-`` and
-    one character; null when no such item exists."""
+# One packed item: a name (which may itself contain `-`), `-`, and one character.
+ITEM_PATTERN = r"(?:^|;)([^;]*)-([^;])(?=;|$)"
+
+
+def packed_items(packed: Column | str) -> tuple[Column, Column]:
+    """Names and values of the well-formed items of a packed string, in order."""
     c = F.col(packed) if isinstance(packed, str) else packed
-    pattern = "(?:^|;)" + re.escape(label) + "-([^;])(?:;|$)"
-    return F.nullif(F.regexp_extract(c, pattern, 1), F.lit(""))
+    return (F.regexp_extract_all(c, F.lit(ITEM_PATTERN), F.lit(1)),
+            F.regexp_extract_all(c, F.lit(ITEM_PATTERN), F.lit(2)))
+
+
+def item_value(names: Column, values: Column, label: str) -> Column:
+    """The character of the first item whose name is ``label``; null when there is none."""
+    pos = F.array_position(names, F.lit(label))
+    return F.when(pos > 0, F.element_at(values, pos.cast("int")))
+
+
+def with_items(df: DataFrame, packed: str = "categories") -> DataFrame:
+    """Add ``__names`` and ``__values``: two regular-expression passes per row."""
+    names, values = packed_items(packed)
+    return df.withColumns({"__names": names, "__values": values})
 
 
 def expand_labels(joined: DataFrame, labels: list[str], packed: str = "categories"
                   ) -> DataFrame:
     """Replace the packed string by one integer column per label.
 
-    The value is the item's last character as an integer (null if it is
-    not a digit, or if the row lacks the label).
+    Each item is matched by name; the value is its last character as an
+    integer (null if it is not a digit, or if the row lacks the label).
     """
     others = [c for c in joined.columns if c != packed]
-    return joined.select(*others, *[label_item_value(packed, lb).try_cast("int").alias(lb)
+    staged = with_items(joined, packed)
+    names, values = F.col("__names"), F.col("__values")
+    return staged.select(*others, *[item_value(names, values, lb).try_cast("int").alias(lb)
                                     for lb in labels])
 
 
@@ -101,10 +116,11 @@ def label_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     """
     cats = read_categories(spark, folder)
     labels = label_names(cats)
+    names, values = F.col("__names"), F.col("__values")
     cells = F.array(*[F.struct(F.lit(lb).alias("label"),
-                               label_item_value("categories", lb).alias("v"))
+                               item_value(names, values, lb).alias("v"))
                       for lb in labels])
-    long = cats.select(F.inline(cells))
+    long = with_items(cats).select(F.inline(cells))
     v = F.col("v")
     out = long.groupBy("label").agg(
         F.count_if(v == "0").alias("zeros"), F.count_if(v == "1").alias("ones"),
