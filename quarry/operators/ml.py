@@ -37,8 +37,9 @@ from quarry.operators.text import LENGTH_TOKEN_PATTERN, TERM_PATTERN
 # Seed of every random forest.
 FOREST_SEED = 15
 # Parallel forest fits: each is a sequence of small Spark jobs, so several
-# run side by side to keep the executors busy.
-FIT_PARALLELISM = 16
+# run side by side to keep the executors busy.  Each fit holds a binned copy
+# of its training rows, which bounds how many run at once.
+FIT_PARALLELISM = 8
 
 
 class RankedVocabulary(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable,
