@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import percent_of
+from quarry.functions.columns import na_to_null, percent_of
 from quarry.operators.aggregate import (
     distinct_count_with_null,
     group_agg,
@@ -98,6 +98,17 @@ def popularity_by_response_rate(spark: SparkSession, folder: str) -> DataFrame:
     return mean_ratio_by(popularity_from_tables(spark, folder), "host_response_rate")
 
 
+def popularity_by_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings and mean booked ratio per host response time (``N/A`` counts nowhere)."""
+    pop = popularity_from_tables(spark, folder).withColumn(
+        "host_response_time", na_to_null("host_response_time"))
+    out = group_agg(pop, ["host_response_time"], {
+        "listings": F.count(F.lit(1)),
+        "mean_booked_ratio": F.avg("booked_ratio"),
+    })
+    return sort_by(out, ["mean_booked_ratio", "host_response_time"])
+
+
 def popularity_by_capacity(spark: SparkSession, folder: str) -> DataFrame:
     """Mean booked ratio per guest count, for listings taking fewer than seven."""
     pop = popularity_from_tables(spark, folder).filter(F.col("accommodates") < 7)
