@@ -149,9 +149,11 @@ class _Fit:
             sxx, sxy = n * raw[:p, :p], n * raw[:p, p]
             self.tss = n * raw[p, p]
             gram = sxx
-        if np.linalg.matrix_rank(sxx) < p:
-            raise ValueError("predictors are collinear")
-        slopes = np.linalg.solve(sxx, sxy)
+        # Minimum-norm solution of the normal equations: the ordinary
+        # solution when the predictors are independent, and coefficient 0 for
+        # a predictor that is identically zero (e.g. a level absent from the rows).
+        self.rank = int(np.linalg.matrix_rank(sxx))
+        slopes = np.linalg.pinv(sxx) @ sxy
         self.rss = max(float(self.tss - slopes @ sxy), 0.0)
         if intercept:
             const = float(mean[p] - slopes @ mean[:p])
@@ -209,7 +211,7 @@ def ols_summary(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     if dof <= 0:
         raise ValueError("not enough observations for inference")
     s2 = fit.rss / dof
-    se = np.sqrt(np.diag(s2 * np.linalg.inv(fit.gram)))
+    se = np.sqrt(np.maximum(np.diag(s2 * np.linalg.pinv(fit.gram)), 0.0))
     tq = t_quantile(0.975, dof)
     r2 = fit.r2
     adj = 1.0 - (1.0 - r2) * (n - 1) / dof

@@ -130,6 +130,15 @@ def test_least_squares(spark):
     assert origin["r2"] == pytest.approx(0.995045, abs=1e-6)
 
 
+def test_least_squares_with_an_empty_indicator(spark):
+    df = spark.createDataFrame([(1.0, 0, 2.0), (2.0, 0, 4.1), (3.0, 0, 5.9)],
+                               "x double, z int, y double")
+    out = {r["term"]: r["coef"] for r in
+           ols_coefficients(df, "y", ["x", "z"], intercept=False).collect()}
+    assert out["z"] == 0.0
+    assert out["x"] == pytest.approx(np.dot([1, 2, 3], [2.0, 4.1, 5.9]) / 14.0)
+
+
 def test_ols_summary_against_numpy(spark):
     rng = np.random.default_rng(3)
     x1 = rng.integers(1, 10, 200).astype(float)
