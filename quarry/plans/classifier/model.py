@@ -28,7 +28,13 @@ from quarry.operators.ml import (
     label_constants,
     label_metrics,
 )
-from quarry.plans.messages.etl import load_messages_table, read_messages, store_messages
+from quarry.plans.messages.etl import (
+    MESSAGE_COLUMNS,
+    load_messages_table,
+    messages_etl,
+    read_messages,
+    store_messages,
+)
 from quarry.plans.messages.features import id_pairs, split_of
 from quarry.session import work_path
 from quarry.sources.tables import table_sink
@@ -199,6 +205,37 @@ def classifier_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{_trained(spark, folder)}/grid")
 
 
+def majority_baseline_frame(rows: DataFrame, labels: list[str]) -> DataFrame:
+    """(label, majority, train_rows, test_rows, accuracy) of the majority-class predictor.
+
+    The majority is the more frequent value among the training rows (0 on a
+    tie); accuracy is the share of test rows holding it.  One grouped
+    aggregation over (label, value) cells.
+    """
+    tagged = rows.withColumn("__split", split_of("id"))
+    cells = F.array(*[F.struct(F.lit(lb).alias("label"), F.col(f"`{lb}`").alias("v"))
+                      for lb in labels])
+    long = tagged.select("__split", F.inline(cells))
+    train, test = F.col("__split") == "train", F.col("__split") == "test"
+    per = long.groupBy("label").agg(
+        F.count_if(train).alias("train_rows"),
+        F.count_if(train & (F.col("v") == 1)).alias("train_ones"),
+        F.count_if(test).alias("test_rows"),
+        F.count_if(test & (F.col("v") == 1)).alias("test_ones"))
+    majority = F.when(2 * F.col("train_ones") > F.col("train_rows"), 1).otherwise(0)
+    hits = F.when(majority == 1, F.col("test_ones")).otherwise(
+        F.col("test_rows") - F.col("test_ones"))
+    return per.select("label", majority.alias("majority"), "train_rows", "test_rows",
+                      F.try_divide(hits.cast("double"), F.col("test_rows")).alias("accuracy"))
+
+
+def label_majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label, the test accuracy of always predicting the training majority class."""
+    table = messages_etl(spark, folder)
+    labels = table.columns[len(MESSAGE_COLUMNS):]
+    return majority_baseline_frame(labelled_rows(table, labels), labels)
+
+
 def predict_frame(model: MessageClassifier, messages: DataFrame) -> DataFrame:
     """(id, message, label, prediction) for every distinct (id, message) pair."""
     pred = model.transform(id_pairs(messages))

@@ -16,6 +16,7 @@ SQL_PACKAGES = {
     "quarry.plans.listings": "quarry.plans.listings",
     "quarry.plans.calendar": "quarry.plans.listings",
     "quarry.plans.messages": "quarry.plans.messages",
+    "quarry.plans.classifier": "quarry.plans.messages",
     "quarry.streaming": "quarry.plans.listings",
 }
 

@@ -8,6 +8,7 @@ import pytest
 
 from quarry.plans import oracle
 from quarry.plans.calendar import occupancy, quality
+from quarry.plans.classifier import model as classifier
 from quarry.plans.listings import days, hosts, popularity, price, profiles
 from quarry.plans.messages import etl, features, labels
 from quarry.streaming import listing_days as days_stream
@@ -16,7 +17,7 @@ from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
 
 MODULES = [days, hosts, popularity, price, profiles, occupancy, quality, etl, features, labels,
-           days_stream, occupancy_stream]
+           days_stream, occupancy_stream, classifier]
 NAMES = sorted(oracle.all_sql())
 
 
