@@ -84,3 +84,21 @@ class PrefixHash:
 
 def byte_hash(data: np.ndarray) -> PrefixHash:
     return PrefixHash(_BYTE_VALUES[data])
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of each ``width`` consecutive values."""
+    if len(values) < width:
+        return values[:0]
+    least, span = values, 1
+    while span * 2 <= width:
+        least, span = np.minimum(least[:-span], least[span:]), span * 2
+    return np.minimum(least[:len(values) - width + 1], least[width - span:])
+
+
+def text_array(data: np.ndarray, keep: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts between ``offsets`` with only the bytes marked in ``keep``."""
+    ends = np.concatenate([[0], np.cumsum(keep)])[offsets].astype(np.int64)
+    return pa.LargeStringArray.from_buffers(
+        len(offsets) - 1, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data[keep]))) \
+        .cast(pa.string())
