@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 22
+#: Small enough for the arrays of a slice to stay in the processor's cache.
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) \
     + np.uint64(1)
@@ -81,6 +82,13 @@ class PrefixHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return scramble((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
+    def every(self, width: int) -> np.ndarray:
+        """The hashes of all stretches of ``width``."""
+        if len(self.sums) <= width:
+            return self.sums[:0]
+        return scramble((self.sums[width:] - self.sums[:-width])
+                        * self.down[:len(self.sums) - width])
+
 
 def byte_hash(data: np.ndarray) -> PrefixHash:
     return PrefixHash(_BYTE_VALUES[data])

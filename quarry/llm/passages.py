@@ -44,15 +44,13 @@ class _Words:
         self.starts, self.ends, self.text = word_spans(data, offsets)
         words = PrefixHash(byte_hash(data)(self.starts, self.ends))
         group = min(ANCHOR_WORDS, window)
-        n = len(self.starts)
-        first = np.arange(max(0, n - group + 1))
-        least = sliding_minimum(scramble(words(first, first + group)), window - group + 1)
-        first = first[:len(least)]
-        whole = self.text[first] == self.text[first + window - 1] if len(first) else first > 0
-        self.first = first[whole]
+        least = sliding_minimum(scramble(words.every(group)), window - group + 1)
+        whole = self.text[:len(least)] == self.text[window - 1:] if len(least) \
+            else np.zeros(0, bool)
+        self.first = np.flatnonzero(whole)
         self.of = self.text[self.first]
         self.anchors = least[whole]
-        self.windows = words(self.first, self.first + window)
+        self.windows = words.every(window)[whole]
 
 
 def _signed(values: np.ndarray) -> pa.Array:

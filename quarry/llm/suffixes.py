@@ -34,6 +34,8 @@ from quarry.sources.tables import read_table
 
 LENGTH = 100
 ANCHOR_BYTES = 30
+#: Texts that a task remembers having returned.
+MOST_SEEN = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,9 +48,9 @@ class _Runs:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
         group = min(ANCHOR_BYTES, length)
-        places = np.arange(max(0, len(data) - group + 1), dtype=np.uint64)
         self.hashes = byte_hash(data)
-        grams = self.hashes(places.astype(np.int64), places.astype(np.int64) + group)
+        grams = self.hashes.every(group)
+        places = np.arange(len(grams), dtype=np.uint64)
         # The place in the low bits makes the leftmost of equal groups the smallest.
         least = sliding_minimum(grams >> np.uint64(32) << np.uint64(32) | places,
                                 length - group + 1)
@@ -74,9 +76,14 @@ def _anchors(length: int):
     return run
 
 
-def _surroundings(length: int):
-    """The text of each run with a shared anchor, and where it is."""
+def _surroundings(length: int, with_text: bool):
+    """Where each run with a shared anchor is, and a hash of its text and the anchor's place in it.
+
+    With text, the anchor, its place and the text itself come along, and a
+    text that the task has returned for an earlier place isn't repeated.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, tuple[int, int]] = {}
         for batch in batches:
             keys, marks = batch.column("key").to_numpy(), _text_marks(batch.column("text"))
             for first, last, data, offsets in text_slices(batch.column("text")):
@@ -86,21 +93,32 @@ def _surroundings(length: int):
                 hit = np.flatnonzero(np.isin(
                     runs.anchor ^ runs.of.astype(np.uint64) * _STEP,
                     part.flatten().to_numpy().view(np.uint64) ^ of.astype(np.uint64) * _STEP))
-                for some in np.array_split(hit, len(hit) // 20_000 + 1):
-                    low, high, at, of = (x[some] for x in (runs.low, runs.high, runs.at, runs.of))
-                    size = high + length - low
-                    own = scramble(runs.hashes(low, low + size) + (at - low).astype(np.uint64))
-                    ends = np.cumsum(size)
-                    take = np.repeat(low - ends + size, size) + np.arange(size.sum())
-                    text = pa.LargeBinaryArray.from_buffers(
-                        pa.large_binary(), len(some), [None, pa.py_buffer(np.append(0, ends)),
-                                                       pa.py_buffer(data[take])])
+                low, high, at, of = (x[hit] for x in (runs.low, runs.high, runs.at, runs.of))
+                size = high + length - low
+                own = scramble(runs.hashes(low, low + size) + (at - low).astype(np.uint64))
+                key, place = keys[first:last][of], (marks[first:last][of] << 32) + low - offsets[of]
+                if not with_text:
                     yield pa.RecordBatch.from_arrays(
-                        [_signed(own), pa.array(keys[first:last][of]),
-                         pa.array((marks[first:last][of] << 32) + low - offsets[of]),
-                         _signed(runs.anchor[some]), pa.array((at - low).astype(np.int32)),
-                         text.cast(pa.binary())],
-                        ["hash", "key", "place", "anchor", "before", "text"])
+                        [_signed(own), pa.array(key), pa.array(place), pa.array(size)],
+                        ["hash", "key", "place", "size"])
+                    continue
+                if len(seen) > MOST_SEEN:
+                    seen.clear()
+                new = []
+                for i, (h, *where) in enumerate(zip(own.tolist(), key.tolist(), place.tolist())):
+                    if h not in seen or where < seen[h]:
+                        seen[h] = where
+                        new.append(i)
+                low, size, at = low[new], size[new], at[new]
+                ends = np.cumsum(size)
+                take = np.repeat(low - ends + size, size) + np.arange(size.sum())
+                text = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(new), [None, pa.py_buffer(np.append(0, ends)),
+                                                  pa.py_buffer(data[take])])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[new]), pa.array(place[new]), _signed(runs.anchor[hit][new]),
+                     pa.array((at - low).astype(np.int32)), text.cast(pa.binary())],
+                    ["key", "place", "anchor", "before", "text"])
 
     return run
 
@@ -264,15 +282,16 @@ def remove_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "te
     twice = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     shared = anchors.join(twice, "anchor").groupBy("key") \
         .agg(F.collect_set("anchor").alias("anchors"))
-    around = new.join(shared, "key").mapInArrow(_surroundings(length), (
-        "hash long, key long, place long, anchor long, before int, text binary"))
-    earliest = around.groupBy("hash").agg(F.min(F.struct(
-        "key", "place", "anchor", "before", "text")).alias("e"))
-    copied = around.select("hash", "key", "place", F.octet_length("text").cast("long")
-                           .alias("size")) \
-        .join(earliest.select("hash", "e.key", "e.place").toDF("hash", "k", "p"), "hash") \
-        .where("key <> k or place <> p").select("key", "place", "size")
-    sorted_ = earliest.select("e.*").repartition("anchor").sortWithinPartitions("anchor") \
+    near = new.join(shared, "key")
+    runs = near.mapInArrow(_surroundings(length, False),
+                           "hash long, key long, place long, size long")
+    earliest = runs.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"),
+                                        F.count("*").alias("n")).where("n > 1")
+    copied = runs.join(earliest, "hash").where(F.struct("key", "place") != F.col("first")) \
+        .select("key", "place", "size")
+    sorted_ = near.mapInArrow(_surroundings(length, True), (
+        "key long, place long, anchor long, before int, text binary")) \
+        .repartition("anchor").sortWithinPartitions("anchor") \
         .mapInArrow(_sorted_repeats(length), "key long, place long, size long")
     found = copied.union(sorted_).groupBy("key") \
         .agg(F.collect_list(F.struct("place", "size")).alias("found"))
