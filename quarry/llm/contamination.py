@@ -76,7 +76,9 @@ def contained_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text:
     tokens = docs.select("id", words(F.coalesce("text", F.lit(""))).alias("tokens"))
     probes = tokens.select("id", F.coalesce(F.size("tokens"), F.lit(0)).alias("n"), F.filter(
         _shingled(sizes), lambda h: h <= F.lit(highest)).alias("hashes")) \
-        .select("id", "n", F.explode("hashes").alias("hash"))
+        .select("id", "n", F.explode_outer("hashes").alias("hash"))
+    # An outer explode: Spark would move the filter that a plain one implies below the split
+    # into words, and then split the text again for each word.
     fits = F.col("n") >= F.ceil(F.col("shingles") * F.lit(containment) - F.lit(1e-9))
     # Read back from a table, the pairs have a known size, and Spark moves the texts only if
     # the pairs are too many to send around.
