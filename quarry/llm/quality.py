@@ -77,7 +77,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_ratings(texts: pa.Array, grades: np.ndarray, ridge: float = 1e-3) -> Model:
+def fit_ratings(texts: pa.Array, grades: np.ndarray, ridge: float = 8.0) -> Model:
     """Maximum penalised likelihood by gradient steps with adaptive sizes.
 
     Without any rating the model has no thresholds, and all it scores is kept.
@@ -104,8 +104,8 @@ def fit_ratings(texts: pa.Array, grades: np.ndarray, ridge: float = 1e-3) -> Mod
                            for k in range(1, top + 1)]) / len(x)
         by_free = np.cumsum(by_cut[::-1])[::-1]
         by_free[1:] *= gaps
-        gradient = np.concatenate([ridge * weights - (x.T @ slope.astype(np.float32)) / len(x),
-                                   -by_free])
+        by_weight = (ridge * weights - x.T @ slope.astype(np.float32)) / len(x)
+        gradient = np.concatenate([by_weight, -by_free])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
         free -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)

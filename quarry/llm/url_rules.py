@@ -40,8 +40,7 @@ def host_rule(verdict: str, host: str, path: str = "/") -> Rule:
     host, path = host.lower(), path or "/"
     # The last piece of the path may go on in the URL, so it isn't a whole token there.
     whole = re.split(TOKEN, host) + re.split(TOKEN, path.lower())[:-1]
-    bare = "(/|$)" if path == "/" else re.escape(path)
-    return Rule(host + path, verdict, rf"^([^/]*\.)?{re.escape(host)}{bare}",
+    return Rule(host + path, verdict, rf"^([^/]*\.)?{re.escape(host + path)}",
                 tuple(t for t in whole if t), 1000 + len(host + path))
 
 
