@@ -108,23 +108,15 @@ def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     F.concat_ws("_", "source_column", "level").alias("indicator"), "rows"))
 
 
-def one_hot_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 1000
-                   ) -> dict[str, list[str]]:
+def one_hot_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Discover the sorted non-null levels of each column (one small job).
 
-    At most ``max_levels`` levels per column are accepted; more means the
-    column is not categorical and encoding it would make the schema explode.
+    Each level becomes a column, so the columns must be categorical.
     """
-    rows = (level_counts(df, columns).select("source_column", "level")
-            .limit(max_levels * len(columns) + 1).collect())
     levels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in level_counts(df, columns).select("source_column", "level").collect():
         levels[r["source_column"]].append(r["level"])
-    for c, vals in levels.items():
-        if len(vals) > max_levels:
-            raise ValueError(f"column {c} has more than {max_levels} levels")
-        vals.sort()
-    return levels
+    return {c: sorted(found) for c, found in levels.items()}
 
 
 def one_hot(df: DataFrame, columns: Sequence[str],

@@ -97,15 +97,15 @@ def vocabulary(counts: DataFrame, size: int = 10000) -> DataFrame:
                       F.col("total_count").cast("bigint"), F.col("doc_freq").cast("bigint"))
 
 
-def tfidf(counts: DataFrame, use_idf: bool = True) -> DataFrame:
+def tfidf(counts: DataFrame, docs: DataFrame, use_idf: bool = True) -> DataFrame:
     """(message, term, weight): count times smoothed idf, unit length per document.
 
-    idf(t) = ln((1 + n) / (1 + df(t))) + 1 with n documents.  The document
-    count is a scalar subquery; the per-document norm is a window over the
+    idf(t) = ln((1 + n) / (1 + df(t))) + 1 with n the rows of ``docs``,
+    those without terms included.  The document count is a scalar subquery; the per-document norm is a window over the
     document's own terms.
     """
     if use_idf:
-        n_docs = counts.select(F.count_distinct("message")).scalar()
+        n_docs = docs.select(F.count(F.lit(1))).scalar()
         freq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
         idf = freq.select("term", (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df")))
                                    + F.lit(1.0)).alias("idf"))

@@ -20,12 +20,8 @@ from quarry.plans.listings.days import days_from_tables, priced_from_tables, rea
 # error of percentile_approx is at most 1 / accuracy of the group's rows.
 PRICE_QUANTILES = [0.25, 0.5, 0.75, 0.9]
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation asked of the distinct-count sketch; days whose
-# estimate is below EXACT_BELOW are counted exactly.  The list of such days
-# is broadcast when it has at most SMALL_DAYS_BROADCAST rows.
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 2000
-SMALL_DAYS_BROADCAST = 100000
+# Two to this power are the buckets of a distinct-count sketch: a standard error of 0.6%.
+SKETCH_BITS = 14
 
 
 def daily_occupancy(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,24 +39,13 @@ def daily_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_listings_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct listings per day, within 5% of the exact count.
 
-    A HyperLogLog++ sketch per day (1% relative standard deviation) needs
-    no shuffle of listing ids.  A sketch can still be off by one listing on
-    a sparse day, which is more than 5% of a small count, so days whose
-    estimate is below ``EXACT_BELOW`` are counted exactly: only their rows
-    are read again, reduced to distinct (day, listing) pairs on the map
-    side, so that extra shuffle holds at most ``EXACT_BELOW`` ids per such day.
+    One pass with a sketch per day, merged after the map side: no listing id
+    is shuffled.  The sketch keeps small sets as they are, so sparse days are
+    counted closely too.
     """
-    cal = read_calendar(spark, folder)
-    sketch = cal.groupBy("date").agg(
-        F.approx_count_distinct("listing_id", DISTINCT_RSD).alias("approx"))
-    small_days = sketch.filter(F.col("approx") < EXACT_BELOW).select("date")
-    n_small = small_days.count()
-    days = F.broadcast(small_days) if n_small <= SMALL_DAYS_BROADCAST else small_days
-    exact = (cal.join(days, "date", "left_semi").groupBy("date")
-             .agg(F.count_distinct("listing_id").alias("exact")))
-    out = sketch.join(exact, "date", "left")
-    return out.select("date", F.coalesce(F.col("exact"), F.col("approx")).cast("double")
-                      .alias("approx_listings"))
+    sketch = F.hll_sketch_agg("listing_id", F.lit(SKETCH_BITS))
+    return read_calendar(spark, folder).groupBy("date").agg(
+        F.hll_sketch_estimate(sketch).cast("double").alias("approx_listings"))
 
 
 def approx_price_quantiles_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:

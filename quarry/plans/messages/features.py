@@ -63,7 +63,8 @@ def message_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed, unit-normalised TF-IDF weight per message text and term."""
-    return tfidf(corpus_term_counts(spark, folder))
+    docs = documents(read_messages(spark, folder))
+    return tfidf(term_counts(docs), docs)
 
 
 def features_frame(docs: DataFrame, counts: DataFrame | None = None,
@@ -72,7 +73,7 @@ def features_frame(docs: DataFrame, counts: DataFrame | None = None,
 
     The token-count row has a null feature, so it cannot clash with a term.
     """
-    weights = tfidf(counts if counts is not None else term_counts(docs), use_idf)
+    weights = tfidf(counts if counts is not None else term_counts(docs), docs, use_idf)
     weight_rows = weights.select("message", F.col("term").alias("feature"),
                                  F.col("weight").alias("value"))
     length_rows = docs.select("message", F.lit(None).cast("string").alias("feature"),

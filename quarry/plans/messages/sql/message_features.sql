@@ -1,4 +1,4 @@
-WITH n AS (SELECT count(DISTINCT message) AS n FROM term_counts),
+WITH n AS (SELECT count(*) AS n FROM docs),
 f AS (SELECT term, count(*) AS df FROM term_counts GROUP BY term),
 raw AS (
     SELECT c.message, c.term, c.count * (ln((1.0 + n.n) / (1.0 + f.df)) + 1) AS raw

@@ -191,9 +191,14 @@ def test_text_features(spark):
     assert rows[0]["t"] == ["café", "a_b", "don", "42"]
     assert rows[1]["n"] == 4 and rows[2]["n"] == 0
     docs = spark.createDataFrame([("aa bb aa",), ("aa cc",), ("aa",)], "message string")
-    w = {(r["message"], r["term"]): r["weight"] for r in tfidf(term_counts(documents(docs))).collect()}
+    w = {(r["message"], r["term"]): r["weight"] for r in tfidf(term_counts(docs), docs).collect()}
     assert w[("aa bb aa", "aa")] == pytest.approx(0.763228, abs=1e-6)
     assert w[("aa bb aa", "bb")] == pytest.approx(0.646129, abs=1e-6)
+    # A document without terms still counts as a document: idf is ln(5 / 4) + 1 and ln(5 / 2) + 1.
+    docs = docs.union(spark.createDataFrame([("?",)], "message string"))
+    w = {(r["message"], r["term"]): r["weight"] for r in tfidf(term_counts(docs), docs).collect()}
+    aa, bb = 2 * (math.log(5 / 4) + 1), math.log(5 / 2) + 1
+    assert w[("aa bb aa", "bb")] == pytest.approx(bb / math.hypot(aa, bb), abs=1e-9)
 
 
 def test_clean_tokens(spark):
