@@ -29,9 +29,7 @@ from quarry.operators.ml import (
     label_metrics,
 )
 from quarry.plans.messages.etl import (
-    MESSAGE_COLUMNS,
     load_messages_table,
-    messages_etl,
     read_messages,
     store_messages,
 )
@@ -231,8 +229,8 @@ def majority_baseline_frame(rows: DataFrame, labels: list[str]) -> DataFrame:
 
 def label_majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Per label, the test accuracy of always predicting the training majority class."""
-    table = messages_etl(spark, folder)
-    labels = table.columns[len(MESSAGE_COLUMNS):]
+    # Stored first: Spark would otherwise unpack the labels anew for each label it tests for null.
+    table, labels = load_messages_table(spark, store_messages(spark, folder))
     return majority_baseline_frame(labelled_rows(table, labels), labels)
 
 

@@ -34,6 +34,7 @@ from quarry.operators.projection import (
     recode,
     rename_strict,
 )
+from quarry.session import fresh_work_path
 from quarry.sources.tables import read_table, table_sink
 
 # Columns of the days table, in order.
@@ -206,18 +207,19 @@ def popularity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_listing_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The days table: one cleaned, typed row per calendar row."""
-    return days_from_tables(spark, folder)
+    """Store the days table, one cleaned, typed row per calendar row, and return it."""
+    return write_days_table(spark, folder, fresh_work_path(spark, "days-table"))
 
 
 def write_days_table(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """Build the days table, store it at ``path`` (replacing it) and read it back.
+    """Build the days table, store it at the new ``path`` and read it back.
 
     Stored partitioned by ``year`` and ``month`` so that monthly analyses
     read only the months they need.
     """
-    table_sink(days_from_tables(spark, folder), path, partition_by=("year", "month"))
-    return spark.read.parquet(path).select(*DAY_COLUMNS)
+    days = days_from_tables(spark, folder)
+    table_sink(days, path, mode="errorifexists", partition_by=("year", "month"))
+    return spark.read.schema(days.schema).parquet(path).select(*DAY_COLUMNS)
 
 
 def priced_days(spark: SparkSession, folder: str) -> DataFrame:

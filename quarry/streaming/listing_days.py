@@ -20,14 +20,14 @@ def calendar_stream(spark: SparkSession, source: str, schema, max_files: int | N
                     ) -> DataFrame:
     """Calendar rows from the Parquet files appearing under ``source``.
 
-    ``source`` is a folder that receives new files, or a single Parquet file
-    (read as one batch of rows).
+    ``source`` is a folder that receives new files, whatever its name, or a
+    single Parquet file (read as one batch of rows).
     """
     reader = spark.readStream.schema(schema)
     path = source.rstrip("/")
-    if path.endswith(".parquet"):
-        path, name = path.rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
+    parent, _, name = path.rpartition("/")
+    if any(f.endswith(f"/{name}") for f in spark.read.schema(schema).parquet(path).inputFiles()):
+        path, reader = parent, reader.option("pathGlobFilter", name)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)

@@ -8,6 +8,8 @@ rewrites the same counts, so the table never double counts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,12 +36,19 @@ def with_ratio(counts: DataFrame) -> DataFrame:
 def start_occupancy_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                            available_now: bool = True, max_files: int | None = None
                            ) -> StreamingQuery:
-    """Start the stream that keeps ``table`` equal to the counts seen so far."""
+    """Start the stream that keeps ``table`` equal to the counts seen so far.
+
+    Each micro-batch writes a version of its own and then names it in the
+    list of published versions, so readers never find half a table.
+    """
     schema = spark.read.parquet(source).schema
     counts = running_counts(calendar_stream(spark, source, schema, max_files))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with_ratio(batch).write.mode("overwrite").parquet(table)
+        version = f"version-{uuid.uuid4().hex}"
+        with_ratio(batch).write.parquet(f"{table}/{version}")
+        batch.sparkSession.createDataFrame([(batch_id, version)], "batch long, version string") \
+            .coalesce(1).write.mode("append").parquet(f"{table}/published")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -47,12 +56,18 @@ def start_occupancy_stream(spark: SparkSession, source: str, table: str, checkpo
     return writer.start()
 
 
+def published_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts that the stream published last."""
+    version = spark.read.parquet(f"{table}/published").agg(F.max_by("version", "batch")).first()[0]
+    return spark.read.parquet(f"{table}/{version}")
+
+
 def run_occupancy_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                          max_files: int | None = None) -> DataFrame:
     """Process every calendar file not yet seen, then return the published counts."""
     query = start_occupancy_stream(spark, source, table, checkpoint, True, max_files)
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return published_counts(spark, table)
 
 
 def streaming_listing_occupancy(spark: SparkSession, folder: str, table: str | None = None,

@@ -50,31 +50,35 @@ def test_approx_quantiles_rank_error(spark, sf001):
             assert at_or_below >= q * n - 0.01 * n
 
 
-def _split_calendar(spark, folder, parts):
-    """Copy of the calendar as several files in a new folder, for a file stream."""
-    target = tempfile.mkdtemp(prefix="calendar-stream-")
-    read_calendar(spark, folder).repartition(parts).write.mode("overwrite").parquet(
-        target + "/calendar")
-    return target + "/calendar"
+def _split_calendar(spark, folder):
+    """A new calendar folder for a file stream, and the rows that arrive early and late."""
+    rows = read_calendar(spark, folder)
+    late = F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == 1
+    return (tempfile.mkdtemp(prefix="calendar-stream-") + "/calendar.parquet",
+            rows.where(~late).repartition(2), rows.where(late).repartition(2))
 
 
 def test_streaming_days_equal_batch_after_restart(spark, sf0001):
-    source = _split_calendar(spark, sf0001, 4)
+    source, early, late = _split_calendar(spark, sf0001)
     listings = read_listings(spark, sf0001)
     out = tempfile.mkdtemp(prefix="days-out-") + "/days"
     ckpt = tempfile.mkdtemp(prefix="days-ckpt-") + "/ckpt"
+    early.write.parquet(source)
     first = listing_days.run_days_stream(spark, source, listings, out, ckpt, max_files=1)
-    assert first.count() > 0
+    assert first.count() == early.count() > 0
+    late.write.mode("append").parquet(source)
     again = listing_days.run_days_stream(spark, source, listings, out, ckpt, max_files=1)
     batch = clean_listing_days(spark, sf0001)
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
 
 
 def test_streaming_occupancy_restart_does_not_double_count(spark, sf0001):
-    source = _split_calendar(spark, sf0001, 3)
+    source, early, late = _split_calendar(spark, sf0001)
     table = tempfile.mkdtemp(prefix="occ-out-") + "/occ"
     ckpt = tempfile.mkdtemp(prefix="occ-ckpt-") + "/ckpt"
+    early.write.parquet(source)
     occupancy_stream.run_occupancy_stream(spark, source, table, ckpt, max_files=1)
+    late.write.mode("append").parquet(source)
     counts = occupancy_stream.run_occupancy_stream(spark, source, table, ckpt, max_files=1)
     ref = occupancy_stream.with_ratio(listing_day_counts(read_calendar(spark, sf0001)))
     assert counts.exceptAll(ref).count() == 0 and ref.exceptAll(counts).count() == 0

@@ -19,6 +19,17 @@ from tests.conftest import data_root
 MODULES = [days, hosts, popularity, price, profiles, occupancy, quality, etl, features, labels,
            days_stream, occupancy_stream, classifier]
 NAMES = sorted(oracle.all_sql())
+# The column that the rows of a query are ordered by, and whether it falls.
+ORDERS = {
+    "all_listings_by_property_type": ("listings", False),
+    "listings_missing_report": ("missing_pct", True),
+    "minimum_nights_summary": ("mean_booked_ratio", False),
+    "popularity_by_property_type": ("mean_booked_ratio", False),
+    "popularity_by_room_type": ("mean_booked_ratio", False),
+    "property_type_share": ("listings", True),
+    "top_neighbourhoods": ("average_booked_pct", True),
+    "top_neighbourhoods_by_ratio": ("mean_booked_ratio", True),
+}
 
 
 def _query(name):
@@ -57,3 +68,10 @@ def test_matches_sql_on_odd_tables(spark, con_odd, name):
 def test_every_sql_file_has_a_query():
     for name in NAMES:
         assert callable(_query(name))
+
+
+@pytest.mark.parametrize("name", sorted(ORDERS))
+def test_row_order(spark, sf001, name):
+    column, falls = ORDERS[name]
+    values = [r[column] for r in _query(name)(spark, sf001).collect() if r[column] is not None]
+    assert values == sorted(values, reverse=falls)
