@@ -22,10 +22,19 @@ def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document of smallest id in each group of near-duplicates.
+
+    Of rows that repeat this id, one stays.  Rows without an id all stay, as
+    nothing tells which of them a group means.
+    """
+    groups = simhash.near_duplicates(docs).where("id is not null") \
+        .groupBy(F.col("id").alias("doc_id")) \
+        .agg(F.min("component").alias("component"), F.count("*").alias("rows"))
+    groups = stored(groups.where("component < doc_id or rows > 1"), "copies")
+    repeated = docs.join(groups.where("component = doc_id").select("doc_id"), "doc_id") \
+        .dropDuplicates(["doc_id"])
+    return docs.join(groups.select("doc_id"), "doc_id", "left_anti").select(docs.columns) \
+        .union(repeated.select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
