@@ -30,6 +30,7 @@ from quarry.llm.batches import (
     text_slices,
     word_spans,
 )
+from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -166,8 +167,10 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text",
     anchors = texts.mapInArrow(_anchors(window), "key long, anchor long")
 
     def repeated(df: DataFrame, by: str) -> DataFrame:
-        return df.groupBy(by).agg(F.min("key").alias("earliest"), F.max("key").alias("latest")) \
-            .where("earliest < latest")
+        # Stored, so that Spark can split the join of a passage that very many documents share:
+        # it can't while one side is still being aggregated.
+        return stored(df.groupBy(by).agg(F.min("key").alias("earliest"), F.max("key").alias(
+            "latest")).where("earliest < latest"), f"repeated-{by}")
 
     shared = anchors.join(repeated(anchors, "anchor"), "anchor").groupBy("key") \
         .agg(F.collect_set("anchor").alias("anchors"))
