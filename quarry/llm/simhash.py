@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quarry.llm.components import connected_components
+from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -125,7 +126,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     is one node afterwards.  Buckets of many different fingerprints are cut
     into blocks, and each pair of blocks is compared in a place of its own.
     """
-    prints = fingerprints(docs, id, text, words)
+    prints = stored(fingerprints(docs, id, text, words), "fingerprints")
     # A component of null ids alone still needs a node; no id lies beyond the largest long.
     nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     nodes = nodes.select("fingerprint", F.coalesce(
