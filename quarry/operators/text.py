@@ -20,10 +20,6 @@ LENGTH_TOKEN_PATTERN = r"(?U)[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]"
 # Cleaned word tokens are built from ASCII letters and digits only.
 NON_ASCII_WORD = r"[^a-zA-Z0-9]"
 
-# Word lists up to this size are inlined into the plan as literals;
-# larger ones are joined.
-LITERAL_LIST_LIMIT = 10000
-
 
 def terms(text: Column | str) -> Column:
     """Array of terms of the lower-cased text, in order, repeats kept."""
@@ -58,21 +54,38 @@ def documents(messages: DataFrame, text: str = "message") -> DataFrame:
             .select(F.col(text).alias("message")).distinct())
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """(message, term, count) for every document and term occurring in it."""
-    exploded = docs.select("message", F.explode(terms("message")).alias("term"))
-    return exploded.groupBy("message", "term").agg(F.count(F.lit(1)).alias("count"))
+def _occurrences(rows: DataFrame, keep: str) -> DataFrame:
+    """``keep``, ``item`` and ``count`` for each different item of the array ``items``.
+
+    Items are sorted within their row and counted as runs, so nothing is
+    shuffled.  The outer generator keeps Spark from moving a filter below the
+    array, which would then be built twice.
+    """
+    ordered = rows.select(keep, F.array_sort("items").alias("items"))
+    starts = F.filter(F.transform("items", lambda x, i: F.when(
+        ~x.eqNullSafe(F.get("items", i - 1)), i)), lambda i: i.isNotNull())
+    runs = ordered.select(keep, "items", starts.alias("starts"))
+    return runs.select(keep, F.inline_outer(F.transform("starts", lambda start, j: F.struct(
+        F.get("items", start).alias("item"),
+        (F.coalesce(F.get("starts", j + 1), F.size("items")) - start).cast("bigint")
+        .alias("count"))))).where("item is not null")
+
+
+def term_counts(docs: DataFrame, keep: str = "message") -> DataFrame:
+    """(``keep``, term, count) for every document and term occurring in it."""
+    rows = docs.select(keep, terms("message").alias("items"))
+    return _occurrences(rows, keep).withColumnRenamed("item", "term")
 
 
 def ngram_counts(docs: DataFrame) -> DataFrame:
     """(message, term, n, count) for unigrams (n = 1) and bigrams (n = 2)."""
     t = docs.select("message", terms("message").alias("t"))
-    grams = t.select("message", F.explode(F.concat(
+    rows = t.select("message", F.concat(
         F.transform("t", lambda x: F.struct(x.alias("term"), F.lit(1).alias("n"))),
         F.transform(bigrams(F.col("t")), lambda x: F.struct(x.alias("term"),
                                                               F.lit(2).alias("n"))),
-    )).alias("g")).select("message", "g.term", "g.n")
-    return grams.groupBy("message", "term", "n").agg(F.count(F.lit(1)).alias("count"))
+    ).alias("items"))
+    return _occurrences(rows, "message").select("message", "item.term", "item.n", "count")
 
 
 def document_frequencies(counts: DataFrame) -> DataFrame:
@@ -97,74 +110,28 @@ def vocabulary(counts: DataFrame, size: int = 10000) -> DataFrame:
                       F.col("total_count").cast("bigint"), F.col("doc_freq").cast("bigint"))
 
 
-def tfidf(counts: DataFrame, docs: DataFrame, use_idf: bool = True) -> DataFrame:
+def tfidf(docs: DataFrame, use_idf: bool = True) -> DataFrame:
     """(message, term, weight): count times smoothed idf, unit length per document.
 
     idf(t) = ln((1 + n) / (1 + df(t))) + 1 with n the rows of ``docs``,
-    those without terms included.  The document count is a scalar subquery; the per-document norm is a window over the
-    document's own terms.
+    those without terms included.  The document count is a scalar subquery;
+    the per-document norm is a window over the document's own terms.  Until
+    the last join a digest stands for the text, which is shuffled only once.
     """
+    keyed = docs.select(F.unhex(F.md5("message")).alias("doc"), "message")
+    counts = term_counts(keyed, "doc")
     if use_idf:
         n_docs = docs.select(F.count(F.lit(1))).scalar()
         freq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
         idf = freq.select("term", (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df")))
                                    + F.lit(1.0)).alias("idf"))
         raw = counts.join(idf, "term").select(
-            "message", "term", (F.col("count") * F.col("idf")).alias("raw"))
+            "doc", "term", (F.col("count") * F.col("idf")).alias("raw"))
     else:
-        raw = counts.select("message", "term", F.col("count").cast("double").alias("raw"))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("message")))
-    return raw.select("message", "term", (F.col("raw") / norm).alias("weight"))
-
-
-def remove_words(tokens: Column, words: list[str]) -> Column:
-    """Tokens not in ``words`` (exact, case-sensitive); order and repeats kept."""
-    stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    return F.filter(tokens, lambda x: ~F.array_contains(stop, x))
-
-
-def replace_words(tokens: Column, mapping: dict[str, str]) -> Column:
-    """Tokens with each exact key of ``mapping`` replaced by its value."""
-    if not mapping:
-        return tokens
-    keys = list(mapping)
-    lookup = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                               F.array(*[F.lit(mapping[k]) for k in keys]))
-    return F.transform(tokens, lambda x: F.coalesce(F.try_element_at(lookup, x), x))
-
-
-def small_word_list(words: DataFrame, column: str, limit: int = LITERAL_LIST_LIMIT) -> list[str]:
-    """The words of a fixed word-list table, if it has at most ``limit`` rows."""
-    rows = words.select(column).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"word list larger than {limit}; join it instead")
-    return [r[0] for r in rows]
-
-
-def small_word_map(pairs: DataFrame, key: str, value: str,
-                   limit: int = LITERAL_LIST_LIMIT) -> dict[str, str] | None:
-    """A (key -> value) dict of a fixed table with at most ``limit`` rows, else None."""
-    rows = pairs.select(key, value).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return {r[0]: r[1] for r in rows}
-
-
-def lemmatize_by_join(rows: DataFrame, tokens_col: str, lemmas: DataFrame, key: list[str],
-                      form: str = "form", lemma: str = "lemma") -> DataFrame:
-    """Replace tokens by their lemma with a join, for lemma tables too large to inline.
-
-    Tokens are exploded with their position, left-joined to the table on
-    the exact form, and regrouped per row in position order.
-    """
-    exploded = rows.select(*key, F.posexplode_outer(tokens_col).alias("__pos", "__tok"))
-    table = lemmas.select(F.col(form).alias("__tok"), F.col(lemma).alias("__lemma"))
-    joined = exploded.join(table, "__tok", "left")
-    regrouped = joined.groupBy(*key).agg(F.array_sort(F.collect_list(F.when(
-        F.col("__pos").isNotNull(),
-        F.struct("__pos", F.coalesce("__lemma", "__tok").alias("w"))))).alias("__ws"))
-    out = regrouped.select(*key, F.transform("__ws", lambda s: s["w"]).alias(tokens_col))
-    return rows.drop(tokens_col).join(out, key, "left")
+        raw = counts.select("doc", "term", F.col("count").cast("double").alias("raw"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("doc")))
+    weights = raw.select("doc", "term", (F.col("raw") / norm).alias("weight"))
+    return weights.join(keyed, "doc").select("message", "term", "weight")
 
 
 def clean_tokens(rows: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
@@ -172,13 +139,18 @@ def clean_tokens(rows: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
     """Add ``out``: ASCII word tokens without stop words, lemmatized, lower-cased.
 
     Stop words are removed and lemmas replaced case-sensitively, before
-    lower-casing.  Small fixed word lists are inlined as literals; a large
-    lemma table is joined instead.
+    lower-casing.  Both word lists are joined to the tokens, so they may have
+    any size; of a form listed twice the first lemma in order counts.  ``key``
+    names the columns that tell rows apart; a digest of them travels with the
+    tokens.  A row without tokens gets an empty array.
     """
-    stop = small_word_list(stop_words, "word")
-    kept = remove_words(ascii_words(text), stop)
-    lemma_map = small_word_map(lemmas, "form", "lemma")
-    if lemma_map is not None:
-        return rows.withColumn(out, F.transform(replace_words(kept, lemma_map), F.lower))
-    staged = lemmatize_by_join(rows.withColumn(out, kept), out, lemmas, key)
-    return staged.withColumn(out, F.transform(out, F.lower))
+    rows = rows.withColumn("__row", F.unhex(F.md5(F.to_json(F.struct(*key)))))
+    tokens = rows.select("__row", F.posexplode_outer(ascii_words(text)).alias("__pos", "__token")) \
+        .where("__token is not null")
+    stop = stop_words.select(F.col("word").alias("__token"))
+    base = lemmas.groupBy(F.col("form").alias("__token")).agg(F.min("lemma").alias("__lemma"))
+    cleaned = tokens.join(stop, "__token", "left_anti").join(base, "__token", "left") \
+        .groupBy("__row").agg(F.array_sort(F.collect_list(F.struct(
+            "__pos", F.lower(F.coalesce("__lemma", "__token")).alias("w")))).alias("__words"))
+    return rows.join(cleaned, "__row", "left").drop("__row").withColumn(
+        out, F.coalesce(F.col("__words.w"), F.array().cast("array<string>"))).drop("__words")

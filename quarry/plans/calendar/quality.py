@@ -7,7 +7,7 @@ a listing with a huge number of rows is never gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import key_membership
@@ -25,6 +25,8 @@ CHECKS = [
 # three, a point and two digits.
 MONEY_PATTERN = r"^\$[0-9]{1,3}(,[0-9]{3})*\.[0-9]{2}$"
 CALENDAR_COLUMNS = ["listing_id", "date", "available", "price"]
+# Copies of one row that are written together.
+PIECE_ROWS = 10_000
 
 
 def day_states(calendar: DataFrame) -> DataFrame:
@@ -55,23 +57,20 @@ def calendar_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def flag_calendar(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """The calendar rows with ``failed_checks``: the names of the checks each row fails.
 
-    ``repeated_row`` marks all but one row of each group of identical rows:
-    rows get an id, the smallest id per group is found by aggregation, and
-    the ids are matched back by an equi-join on the (unique) id, which
-    spreads evenly however large a group is.
+    Identical rows are checked once, as a group with a count, and repeated
+    again at the end; ``repeated_row`` marks all but one of them.  A large
+    group is dealt out in pieces of ``PIECE_ROWS``, so that no task has to
+    write all of it.
     """
-    cal = calendar.select(*CALENDAR_COLUMNS).withColumn("__row", F.monotonically_increasing_id())
-    # One aggregation over identical-row groups serves both row checks: the
-    # first id of each group, and the number of distinct states per day.
-    groups = cal.groupBy(*CALENDAR_COLUMNS).agg(F.min("__row").alias("__first"))
-    firsts = groups.select(F.col("__first"), F.lit(True).alias("__is_first"))
-    conflict_days = (groups.groupBy("listing_id", "date").agg(F.count(F.lit(1)).alias("states"))
-                     .filter(F.col("states") > 1)
-                     .select("listing_id", "date", F.lit(True).alias("__conflict")))
     first_day, last_day = span_start(calendar, 365)
-    checked = key_membership(cal, listings, "listing_id", "id", "__known")
-    checked = checked.join(firsts, checked["__row"] == firsts["__first"], "left")
-    checked = checked.join(conflict_days, ["listing_id", "date"], "left")
+    groups = calendar.groupBy(*CALENDAR_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
+    groups = groups.withColumn("__states", F.count(F.lit(1)).over(
+        Window.partitionBy("listing_id", "date")))
+    known = key_membership(groups, listings, "listing_id", "id", "__known")
+    copies = known.select("*", F.inline(F.array(
+        F.struct(F.lit(1).cast("bigint").alias("__copies"), F.lit(False).alias("__repeat")),
+        F.struct((F.col("__n") - 1).alias("__copies"), F.lit(True).alias("__repeat"))))) \
+        .where("__copies > 0")
     avail, price = F.col("available"), F.col("price")
     rules = {
         "unknown_listing": ~F.col("__known"),
@@ -80,14 +79,20 @@ def flag_calendar(calendar: DataFrame, listings: DataFrame) -> DataFrame:
         "bad_price": price.isNotNull() & ~price.rlike(MONEY_PATTERN),
         "booked_with_price": (avail == "f") & price.isNotNull(),
         "free_without_price": (avail == "t") & price.isNull(),
-        "repeated_row": F.col("__is_first").isNull(),
-        "conflicting_day": F.col("__conflict").isNotNull(),
+        "repeated_row": F.col("__repeat"),
+        "conflicting_day": (F.col("__states") > 1) & F.col("listing_id").isNotNull()
+        & F.col("date").isNotNull(),
     }
-    flags = checked.select(*CALENDAR_COLUMNS, *[
-        F.coalesce(rules[c], F.lit(False)).alias(f"__{c}") for c in CHECKS])
-    failed = F.filter(F.array(*[F.when(F.col(f"__{c}"), F.lit(c)) for c in CHECKS]),
-                      lambda x: x.isNotNull())
-    return flags.select(*CALENDAR_COLUMNS, failed.alias("failed_checks"))
+    flags = copies.select(*CALENDAR_COLUMNS, "__copies", F.array(
+        *[F.when(rules[c], F.lit(c)) for c in CHECKS]).alias("__failed"))
+    failed = F.filter("__failed", lambda x: x.isNotNull())
+    pieces = flags.select(*CALENDAR_COLUMNS, failed.alias("failed_checks"), "__copies", F.explode(
+        F.sequence(F.lit(0).cast("bigint"), F.col("__copies") - 1,
+                   F.lit(PIECE_ROWS).cast("bigint"))).alias("__from"))
+    size = F.least(F.col("__copies") - F.col("__from"), F.lit(PIECE_ROWS)).cast("int")
+    return pieces.repartition("listing_id", "date", "__from").select(
+        *CALENDAR_COLUMNS, "failed_checks", F.explode(F.array_repeat(F.lit(0), size)).alias("__copy")) \
+        .drop("__copy")
 
 
 def check_counts(flagged: DataFrame) -> DataFrame:
@@ -109,11 +114,11 @@ def write_validated(flagged: DataFrame, path: str) -> str:
 
 
 def quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).filter(~F.col("passed")).drop("passed")
+    return spark.read.parquet(path).filter("passed = 'false'").drop("passed")
 
 
 def passed_rows(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.parquet(path).filter(F.col("passed"))
+    return (spark.read.parquet(path).filter("passed = 'true'")
             .select(*CALENDAR_COLUMNS))
 
 

@@ -63,17 +63,15 @@ def message_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed, unit-normalised TF-IDF weight per message text and term."""
-    docs = documents(read_messages(spark, folder))
-    return tfidf(term_counts(docs), docs)
+    return tfidf(documents(read_messages(spark, folder)))
 
 
-def features_frame(docs: DataFrame, counts: DataFrame | None = None,
-                   use_idf: bool = True) -> DataFrame:
+def features_frame(docs: DataFrame, use_idf: bool = True) -> DataFrame:
     """(message, feature, value): term weights plus one unscaled token-count row.
 
     The token-count row has a null feature, so it cannot clash with a term.
     """
-    weights = tfidf(counts if counts is not None else term_counts(docs), docs, use_idf)
+    weights = tfidf(docs, use_idf)
     weight_rows = weights.select("message", F.col("term").alias("feature"),
                                  F.col("weight").alias("value"))
     length_rows = docs.select("message", F.lit(None).cast("string").alias("feature"),

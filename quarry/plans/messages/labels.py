@@ -66,12 +66,18 @@ def label_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_terms_frame(etl: DataFrame, k: int = 10) -> DataFrame:
-    """Per label, the ``k`` terms found in most of its positive documents."""
-    long = label_long(etl.filter(F.col("message").isNotNull()), ["message"])
-    positive_docs = long.filter(F.col("value") == 1).select("label", "message").distinct()
-    doc_terms = (positive_docs.select("message").distinct()
-                 .select("message", F.explode(F.array_distinct(terms("message"))).alias("term")))
-    docs = (positive_docs.join(doc_terms, "message")
+    """Per label, the ``k`` terms found in most of its positive documents.
+
+    Rows of equal text are one document, which carries all labels set on any of them.
+    """
+    labels = label_columns(etl)
+    texts = etl.filter(F.col("message").isNotNull()).groupBy("message").agg(
+        *[F.max(F.col(f"`{lb}`") == 1).alias(f"__{i}") for i, lb in enumerate(labels)])
+    flags = F.array(*[F.when(F.col(f"__{i}"), F.lit(lb)) for i, lb in enumerate(labels)])
+    # Outer generators: the filter that a plain one implies would build the terms twice.
+    docs = (texts.select(flags.alias("labels"), F.array_distinct(terms("message")).alias("terms"))
+            .select("labels", F.explode_outer("terms").alias("term")).where("term is not null")
+            .select("term", F.explode_outer("labels").alias("label")).where("label is not null")
             .groupBy("label", "term").agg(F.count(F.lit(1)).alias("docs")))
     ranked = top_k_per_group(docs, "label", [F.desc("docs"), F.asc("term")], k)
     return ranked.select("label", F.col("rank").cast("int"), "term",

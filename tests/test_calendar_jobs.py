@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quarry.plans.calendar import occupancy
+from quarry.plans.calendar import occupancy, quality
 from quarry.plans.listings.days import (
     clean_listing_days,
     listing_day_counts,
@@ -90,3 +90,22 @@ def test_booking_streaks_never_touch(spark, sf001):
         Window.partitionBy("listing_id").orderBy("start_date")))
     bad = ordered.filter(F.datediff("start_date", "prev_end") <= 1).count()
     assert bad == 0
+
+
+def test_validation_sets_failing_rows_apart(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PIECE_ROWS", 2)
+    day = "2016-01-04"
+    good, free = (1, day, "t", "$85.00"), (1, "2016-01-05", "t", None)
+    clash = [(2, day, "t", "$9.00"), (2, day, "f", None)]
+    calendar = spark.createDataFrame([good] * 6 + [free, *clash, (9, day, "x", "9")],
+                                     "listing_id long, date string, available string, price string"
+                                     ).withColumn("date", F.to_date("date"))
+    listings = spark.createDataFrame([(1,), (2,), (2,)], "id long")
+    path = tempfile.mkdtemp(prefix="validated-") + "/rows"
+    quality.write_validated(quality.flag_calendar(calendar, listings), path)
+    passed = quality.passed_rows(spark, path).collect()
+    assert [(r["listing_id"], str(r["date"]), r["available"], r["price"]) for r in passed] == [good]
+    failed = [(r["listing_id"], r["failed_checks"]) for r in quality.quarantine(spark, path).collect()]
+    assert sorted(failed) == sorted(
+        [(1, ["repeated_row"])] * 5 + [(1, ["free_without_price"])] + [(2, ["conflicting_day"])] * 2
+        + [(9, ["unknown_listing", "bad_available", "bad_price"])])

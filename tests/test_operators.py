@@ -32,6 +32,7 @@ from quarry.operators.text import (
     clean_tokens,
     documents,
     length_tokens,
+    ngram_counts,
     term_counts,
     terms,
     tfidf,
@@ -191,12 +192,12 @@ def test_text_features(spark):
     assert rows[0]["t"] == ["café", "a_b", "don", "42"]
     assert rows[1]["n"] == 4 and rows[2]["n"] == 0
     docs = spark.createDataFrame([("aa bb aa",), ("aa cc",), ("aa",)], "message string")
-    w = {(r["message"], r["term"]): r["weight"] for r in tfidf(term_counts(docs), docs).collect()}
+    w = {(r["message"], r["term"]): r["weight"] for r in tfidf(docs).collect()}
     assert w[("aa bb aa", "aa")] == pytest.approx(0.763228, abs=1e-6)
     assert w[("aa bb aa", "bb")] == pytest.approx(0.646129, abs=1e-6)
     # A document without terms still counts as a document: idf is ln(5 / 4) + 1 and ln(5 / 2) + 1.
     docs = docs.union(spark.createDataFrame([("?",)], "message string"))
-    w = {(r["message"], r["term"]): r["weight"] for r in tfidf(term_counts(docs), docs).collect()}
+    w = {(r["message"], r["term"]): r["weight"] for r in tfidf(docs).collect()}
     aa, bb = 2 * (math.log(5 / 4) + 1), math.log(5 / 2) + 1
     assert w[("aa bb aa", "bb")] == pytest.approx(bb / math.hypot(aa, bb), abs=1e-9)
 
@@ -207,6 +208,21 @@ def test_clean_tokens(spark):
     lemmas = spark.createDataFrame([("tents", "tent")], "form string, lemma string")
     out = clean_tokens(rows, stop, lemmas, ["id", "message"]).first()
     assert out["tokens"] == ["the", "tent", "camp", "2"]
+    # Word lists may be long, and a row may keep nothing.
+    many = spark.range(12_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    forms = many.select(F.concat(F.lit("x"), "word").alias("form"), F.col("word").alias("lemma"))
+    rows = spark.createDataFrame([(1, "w11999 xw11998 b b"), (2, "w0"), (3, "")],
+                                 "id long, message string")
+    out = clean_tokens(rows, many, forms, ["id", "message"])
+    assert {r["id"]: r["tokens"] for r in out.collect()} == {1: ["w11998", "b", "b"], 2: [], 3: []}
+
+
+def test_term_counts_per_document(spark):
+    docs = spark.createDataFrame([("bb aa bb",), ("?",), ("",)], "message string")
+    assert {tuple(r) for r in term_counts(docs).collect()} == {("bb aa bb", "aa", 1),
+                                                               ("bb aa bb", "bb", 2)}
+    assert {tuple(r)[1:] for r in ngram_counts(docs).collect()} == {
+        ("aa", 1, 1), ("bb", 1, 2), ("bb aa", 2, 1), ("aa bb", 2, 1)}
 
 
 def test_label_metrics(spark):
