@@ -1,17 +1,20 @@
 """Toxicity by weak supervision.
 
-Many simple voters look for word stems: a fixed lexicon of insults, and
-stems that labelled texts show to go with toxicity, dealt out to several
-voters.  A generative model of the votes, with the true label unseen,
-estimates how often each voter fires on toxic and on clean texts, and how the
-votes still correlate once the label is known; correlated voters share their
-weight.  A linear classifier over the stems of a text is then trained on the
-label probabilities that this model gives, and scores every text.
+Many simple voters look for words: a fixed lexicon of insults, and words and
+word parts that labelled texts show to go with toxicity, dealt out to several
+voters.  A given label is one more vote.  A generative model of the votes, with
+the true label unseen, estimates how often each voter fires on toxic and on
+clean texts, and how the votes still correlate once the label is known;
+correlated voters share their weight.  A linear classifier is then trained on
+the label probabilities that this model gives.  It sees all words of a text and
+their beginnings, hashed into a fixed number of features, so it also learns
+from words that no voter knows, in any language.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,57 +28,115 @@ from quarry.sources.tables import read_table
 #: Labelled texts that a fit uses at most, chosen by a hash of the id.
 SAMPLE_ROWS = 12_000
 TOXIC_SCORE = 0.3
-STEM_LETTERS = (4, 6)
+STEM_LETTERS = (4, 6, 8)
+#: Places for hashed words and word parts; the constant has the place after them.
+FEATURES = 1 << 19
 LEXICON = ("asshole", "bastard", "bitch", "clown", "cretin", "damn", "disgusting", "dumb",
            "filth", "fool", "garbage", "hate", "idiot", "imbecile", "kill", "loser", "moron",
            "pathetic", "pig", "scum", "shit", "stupid", "trash", "ugly", "vermin", "worthless")
 LEARNED_VOTERS = 6
 #: Texts in which a stem is seen, and the toxic share among them, for it to become a voter.
 STEM_TEXTS, STEM_PRECISION = 8, 0.85
+#: Share of given labels taken to be wrong.
+LABEL_ERROR = 0.005
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def stems(text: str | None) -> set[str]:
-    """The different words of a text, lower-cased and cut to each of the stem lengths."""
+    """The different lower-cased words of a text, each whole, with a blank, and its beginnings."""
     words = set(_WORD.findall((text or "").lower()))
-    return {w[:n] for n in STEM_LETTERS for w in words}
+    return {w + " " for w in words} | {w[:n] for n in STEM_LETTERS for w in words if len(w) >= n}
+
+
+def places(found: set[str]) -> np.ndarray:
+    """The different features of a text with these stems, the constant included."""
+    return np.array([*{zlib.crc32(s.encode("utf-8", "replace")) % FEATURES for s in found},
+                     FEATURES])
 
 
 def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
-    """Probability of label 1 per row of 0/1 votes, by expectation-maximisation."""
-    chance = np.clip(votes.mean(1) * 2, 0.02, 0.98)
+    """Probability of label 1 per row of 0/1 votes, by expectation-maximisation.
+
+    The first vote is the given label.  The search starts from it, it keeps its
+    whole weight however much the voters agree with it, and its share of errors
+    is fixed, so that the others can't drift away from it together.  A label of 0 speaks
+    for a clean text; the silence of any other voter says nothing, as it may not
+    know the language.
+    """
+    chance = np.clip(votes[:, 0], 0.02, 0.98)
     share = np.ones(votes.shape[1])
     for _ in range(rounds):
         weight = np.stack([1 - chance, chance])
         fires = (weight @ votes + 0.5 * votes.mean(0)) / (weight.sum(1, keepdims=True) + 0.5)
         fires = np.clip(fires, 1e-4, 1 - 1e-4)
+        fires[:, 0] = LABEL_ERROR, 1 - LABEL_ERROR
         # What correlation is left within the labels tells how far voters repeat each other.
         left = votes - chance[:, None] * fires[1] - (1 - chance[:, None]) * fires[0]
         spread = np.sqrt((left ** 2).mean(0)) + 1e-6
         tied = np.abs(left.T @ left / len(votes) / np.outer(spread, spread))
         share = 1 / np.maximum(1, np.clip(tied, 0, 1).sum(1) - np.diag(tied) + 1)
-        evidence = votes * np.log(fires[1] / fires[0]) \
-            + (1 - votes) * np.log((1 - fires[1]) / (1 - fires[0]))
+        share[0] = 1
+        evidence = votes * np.log(fires[1] / fires[0])
+        evidence[:, 0] += (1 - votes[:, 0]) * np.log((1 - fires[1, 0]) / (1 - fires[0, 0]))
         odds = np.log(prior / (1 - prior)) + evidence @ share
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return chance
 
 
-def linear_classifier(x: np.ndarray, target: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Logistic weights, the last one constant, for targets between 0 and 1, by Newton steps."""
-    x = np.column_stack([x, np.ones(len(x))])
-    weights = np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (target - p) / len(x) - ridge * weights
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x / len(x) + ridge * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
-    return weights
-
+def linear_classifier(rows: list[np.ndarray], target: np.ndarray,
+                      ridge: float = 10.0) -> np.ndarray:
+    """Logistic weight per feature, for targets between 0 and 1 and rows of present features.
 
-def fit_labels(texts: list[str | None], toxic: np.ndarray) -> dict[str, float]:
-    """Weight per stem; the constant is filed under the empty string."""
+    Weights are cheap where a feature goes with the target beyond chance, so a
+    word seen once explains little.  Newton steps, each solved by conjugate
+    gradients.
+    """
+    sizes = np.array([len(r) for r in rows])
+    present, starts = np.concatenate(rows), np.cumsum(sizes) - sizes
+    # Only features that occur take part; all others keep the weight 0.
+    known, present = np.unique(present, return_inverse=True)
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(present, np.repeat(values, sizes), minlength=len(known))
+
+    seen, mean = total(np.ones(len(rows))), target.mean()
+    scale = np.abs(total(target) - seen * mean) / np.sqrt(seen * mean * (1 - mean) + 1)
+    scale[-1] = 10  # the constant
+    odds, weights = np.zeros(len(rows)), np.zeros(len(known))
+    for _ in range(8):
+        p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        left = scale * total(target - p) - ridge * weights
+        step, way, size = np.zeros(len(known)), left.copy(), left @ left
+        enough = 1e-4 * size
+        for _ in range(12):
+            if size <= enough:
+                break
+            along = np.add.reduceat((scale * way)[present], starts)
+            curve = scale * total((p * (1 - p) + 1e-6) * along) + ridge * way
+            far = size / (way @ curve)
+            step += far * way
+            left -= far * curve
+            size, before = left @ left, size
+            way = left + size / before * way
+        weights += step
+        odds = np.add.reduceat((scale * weights)[present], starts)
+        if np.abs(step).max() < 1e-3:
+            break
+    made = np.zeros(FEATURES + 1)
+    made[known] = scale * weights
+    return made
+
+
+def constant_weights(share: float) -> np.ndarray:
+    """Weights that give every text the same probability."""
+    made = np.zeros(FEATURES + 1)
+    made[-1] = np.log(share / (1 - share))
+    return made
+
+
+def fit_labels(texts: list[str | None], toxic: np.ndarray) -> np.ndarray:
+    """Weight per feature."""
     found = [stems(t) for t in texts]
     seen = Counter(s for f in found for s in f)
     bad = Counter(s for f, label in zip(found, toxic) if label for s in f)
@@ -85,18 +146,16 @@ def fit_labels(texts: list[str | None], toxic: np.ndarray) -> dict[str, float]:
                if n >= STEM_TEXTS and bad[s] >= STEM_PRECISION * n]
     learned = sorted(learned, key=lambda s: (-bad[s], s))[:512]
     voters = [fixed, *(set(learned[i::LEARNED_VOTERS]) for i in range(LEARNED_VOTERS))]
-    votes = np.array([[not f.isdisjoint(v) for v in voters] for f in found], float)
-    prior = float(np.clip(toxic.mean() if len(toxic) else 0.1, 0.01, 0.99))
+    votes = np.array([[label > 0, *(not f.isdisjoint(v) for v in voters)]
+                      for f, label in zip(found, toxic)], float)
+    prior = float(np.clip(toxic.mean(), 0.01, 0.99))
     if not votes.any():
-        return {"": float(np.log(prior / (1 - prior)))}
-    posterior = label_model(votes, prior)
-    names = sorted(fixed | set(learned))
-    x = np.array([[s in f for s in names] for f in found], float)
-    return dict(zip([*names, ""], linear_classifier(x, posterior).tolist()))
+        return constant_weights(prior)
+    return linear_classifier([places(f) for f in found], label_model(votes, prior))
 
 
 def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
-        label: str = "toxic", sample: int = SAMPLE_ROWS) -> dict[str, float]:
+        label: str = "toxic", sample: int = SAMPLE_ROWS) -> np.ndarray:
     """Fit on at most ``sample`` labelled texts, in one task.
 
     Rows with a null id or label teach nothing.  Without labelled texts the
@@ -110,25 +169,24 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
 
     def run(table: pa.Table) -> pa.Table:
         weights = fit_labels(table.column("text").to_pylist(), table.column("toxic").to_numpy())
-        return pa.table({"stem": list(weights), "weight": list(weights.values())})
+        return pa.table({"weights": [weights.astype(np.float32).tobytes()]})
 
-    found = rows.groupBy("all").applyInArrow(run, "stem string, weight double").collect()
-    return dict(map(tuple, found)) or {"": float(np.log(1 / 9))}
+    found = rows.groupBy("all").applyInArrow(run, "weights binary").first()
+    return np.frombuffer(found.weights, np.float32) if found else constant_weights(0.1)
 
 
-def toxicity(docs: DataFrame, weights: dict[str, float], text: str = "text",
+def toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text",
              score: str = "score") -> DataFrame:
     """Add the probability that each whole text is toxic.
 
-    Null and empty texts hold no stem and get the probability that the
+    Null and empty texts hold no word and get the probability that the
     constant alone gives.  All rows stay; a column ``score`` is replaced.
     """
     kept = [c for c in docs.columns if c != score]
-    constant, known = weights[""], {s: w for s, w in weights.items() if s}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            odds = np.array([constant + sum(known[s] for s in known.keys() & stems(x.as_py()))
+            odds = np.array([weights[places(stems(x.as_py()))].sum()
                              for x in batch.column(text)], float)
             made = pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made],

@@ -143,6 +143,19 @@ def test_quality_and_toxicity(spark, docs):
     assert quality.rate(docs, quality.fit(texts, learn.limit(0))).count() == docs.count()
 
 
+def test_toxic_words_that_begin_like_clean_ones(spark):
+    """Made-up texts: the invented insult differs from clean words after six letters only."""
+    dice = random.Random(13)
+    clean = [f"grenzw{a}{b}" for a in "aeiou" for b in "lmnrst"]
+    texts = [(i, " ".join(dice.choices(clean, k=30) + ["grenzwurzler"] * (i % 4 == 1)), "", 1)
+             for i in range(400)]
+    docs = spark.createDataFrame(texts, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 4 == 1)) for i in range(300)],
+                                   "doc_id long, toxic int")
+    scored = toxicity.toxicity(docs, toxicity.fit(docs, labels)).where("doc_id >= 300").collect()
+    assert all((r.score >= toxicity.TOXIC_SCORE) == (r.doc_id % 4 == 1) for r in scored)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     ranks = byte_pair.vocabulary()
