@@ -1,14 +1,17 @@
 """Toxicity by weak supervision.
 
-Many simple voters look for words: a fixed lexicon of insults, and words and
-word parts that labelled texts show to go with toxicity, dealt out to several
-voters.  A given label is one more vote.  A generative model of the votes, with
+Many simple voters look at a text.  Some need no labels: one for each group of a
+lexicon of insults, and one for each pattern, such as an insult aimed at a person
+or spelled with gaps.  Others look for words and word parts that labelled texts
+show to go with toxicity.  A given label is one more vote.  A generative model of the votes, with
 the true label unseen, estimates how often each voter fires on toxic and on
 clean texts, and how the votes still correlate once the label is known;
 correlated voters share their weight.  A linear classifier is then trained on
 the label probabilities that this model gives.  It sees all words of a text and
 their beginnings, hashed into a fixed number of features, so it also learns
-from words that no voter knows, in any language.
+from words that no voter knows, in any language.  The voters that need no labels
+are features too, with a weight to begin with, so an insult counts even if no
+labelled text has it.
 """
 
 from __future__ import annotations
@@ -29,11 +32,18 @@ from quarry.sources.tables import read_table
 SAMPLE_ROWS = 12_000
 TOXIC_SCORE = 0.3
 STEM_LETTERS = (4, 6, 8)
-#: Places for hashed words and word parts; the constant has the place after them.
+#: Places for hashed words and word parts; the rules' and the constant's follow.
 FEATURES = 1 << 19
-LEXICON = ("asshole", "bastard", "bitch", "clown", "cretin", "damn", "disgusting", "dumb",
-           "filth", "fool", "garbage", "hate", "idiot", "imbecile", "kill", "loser", "moron",
-           "pathetic", "pig", "scum", "shit", "stupid", "trash", "ugly", "vermin", "worthless")
+LEXICON = {
+    "stupidity": ("clown", "cretin", "dumb", "fool", "idiot", "imbecile", "moron", "stupid"),
+    "contempt": ("garbage", "loser", "pathetic", "scum", "trash", "vermin", "worthless"),
+    "disgust": ("disgusting", "filth", "pig", "ugly"),
+    "swearing": ("asshole", "bastard", "bitch", "damn", "shit"),
+    "hostility": ("hate", "kill"),
+}
+#: Log odds that each rule adds before any label is seen.  Labels move them.
+RULES = {"stupidity": 4.0, "contempt": 4.0, "disgust": 4.0, "swearing": 4.0, "hostility": 1.0,
+         "aimed": 1.0, "disguised": 4.0, "shouting": 0.0}
 LEARNED_VOTERS = 6
 #: Texts in which a stem is seen, and the toxic share among them, for it to become a voter.
 STEM_TEXTS, STEM_PRECISION = 8, 0.85
@@ -41,6 +51,15 @@ STEM_TEXTS, STEM_PRECISION = 8, 0.85
 LABEL_ERROR = 0.005
 
 _WORD = re.compile(r"[^\W\d_]+")
+_GROUP = {w: group for group, words in LEXICON.items() for w in words}
+_STARTS = {w[:3] for w in _GROUP}
+# Short insults begin many harmless words, so only these endings may follow them.
+_INSULT = re.compile("(" + "|".join(w if len(w) > 4 else f"{w}(?=(?:s|d|ed|r|rs|er|ers)?$)"
+                                    for w in _GROUP) + ")")
+_PERSON = r"(?<!\w)(?:you|your|youre|du|ihr|tu|vous|eres|usted)(?:\W+\w+){0,3}?\W+"
+_SPACED = re.compile(r"(?<!\w)(?:[^\W\d_][ .*_-]{1,2}){2,}[^\W\d_](?!\w)")
+_MASKED = re.compile(r"(?<!\w)(?:[@$\d]?[^\W\d_]+(?:[*@$!\d]+[^\W\d_]+)+|[@$\d][^\W\d_]+)(?!\w)")
+_PLAIN = str.maketrans("013457@$!", "oieastasi")
 
 
 def stems(text: str | None) -> set[str]:
@@ -49,10 +68,42 @@ def stems(text: str | None) -> set[str]:
     return {w + " " for w in words} | {w[:n] for n in STEM_LETTERS for w in words if len(w) >= n}
 
 
-def places(found: set[str]) -> np.ndarray:
-    """The different features of a text with these stems, the constant included."""
+def _disguised(text: str) -> bool:
+    """Whether a lower-cased text spells an insult with gaps, signs or digits."""
+    spaced = ["".join(_WORD.findall(m[0])) for m in _SPACED.finditer(text)]
+    if any(w in s for s in spaced for w in _GROUP):
+        return True
+    masked = {m[0].translate(_PLAIN) for m in _MASKED.finditer(text)}
+    return any(len(w) == len(m) and all(a in (b, "*") for a, b in zip(m, w))
+               for m in masked for w in _GROUP)
+
+
+def rules(text: str | None) -> set[str]:
+    """The names of the rules that a text meets."""
+    text = text or ""
+    words, low = _WORD.findall(text), text.lower()
+    insults = {w: m[1] for w in set(_WORD.findall(low)) if w[:3] in _STARTS
+               and (m := _INSULT.match(w))}
+    met = {_GROUP[w] for w in insults.values()}
+    if insults and re.search(f"{_PERSON}(?:{'|'.join(insults)})(?!\\w)", low):
+        met.add("aimed")
+    if _disguised(low):
+        met.add("disguised")
+    if sum(len(w) > 1 and w.isupper() for w in words) > len(words) / 2:
+        met.add("shouting")
+    return met
+
+
+def places(found: set[str], met: set[str]) -> np.ndarray:
+    """The different features of a text with these stems and rules, the constant included."""
     return np.array([*{zlib.crc32(s.encode("utf-8", "replace")) % FEATURES for s in found},
-                     FEATURES])
+                     *(FEATURES + i for i, rule in enumerate(RULES) if rule in met),
+                     FEATURES + len(RULES)])
+
+
+def first_weights(share: float) -> np.ndarray:
+    """The rules' own weights, and a constant that gives other texts the probability ``share``."""
+    return np.array([0.0] * FEATURES + [*RULES.values(), np.log(share / (1 - share))])
 
 
 def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
@@ -84,17 +135,18 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray
     return chance
 
 
-def linear_classifier(rows: list[np.ndarray], target: np.ndarray,
+def linear_classifier(rows: list[np.ndarray], target: np.ndarray, first: np.ndarray,
                       ridge: float = 10.0) -> np.ndarray:
     """Logistic weight per feature, for targets between 0 and 1 and rows of present features.
 
     Weights are cheap where a feature goes with the target beyond chance, so a
-    word seen once explains little.  Newton steps, each solved by conjugate
+    word seen once explains little.  What the rows don't tell stays as in
+    ``first``.  Newton steps, each solved by conjugate
     gradients.
     """
     sizes = np.array([len(r) for r in rows])
     present, starts = np.concatenate(rows), np.cumsum(sizes) - sizes
-    # Only features that occur take part; all others keep the weight 0.
+    # Only features that occur take part; all others keep their first weight.
     known, present = np.unique(present, return_inverse=True)
 
     def total(values: np.ndarray) -> np.ndarray:
@@ -103,7 +155,8 @@ def linear_classifier(rows: list[np.ndarray], target: np.ndarray,
     seen, mean = total(np.ones(len(rows))), target.mean()
     scale = np.abs(total(target) - seen * mean) / np.sqrt(seen * mean * (1 - mean) + 1)
     scale[-1] = 10  # the constant
-    odds, weights = np.zeros(len(rows)), np.zeros(len(known))
+    start, weights = np.add.reduceat(first[known][present], starts), np.zeros(len(known))
+    odds = start
     for _ in range(8):
         p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         left = scale * total(target - p) - ridge * weights
@@ -120,38 +173,30 @@ def linear_classifier(rows: list[np.ndarray], target: np.ndarray,
             size, before = left @ left, size
             way = left + size / before * way
         weights += step
-        odds = np.add.reduceat((scale * weights)[present], starts)
+        odds = start + np.add.reduceat((scale * weights)[present], starts)
         if np.abs(step).max() < 1e-3:
             break
-    made = np.zeros(FEATURES + 1)
-    made[known] = scale * weights
-    return made
-
-
-def constant_weights(share: float) -> np.ndarray:
-    """Weights that give every text the same probability."""
-    made = np.zeros(FEATURES + 1)
-    made[-1] = np.log(share / (1 - share))
+    made = first.copy()
+    made[known] += scale * weights
     return made
 
 
 def fit_labels(texts: list[str | None], toxic: np.ndarray) -> np.ndarray:
     """Weight per feature."""
-    found = [stems(t) for t in texts]
+    found, met = [stems(t) for t in texts], [rules(t) for t in texts]
     seen = Counter(s for f in found for s in f)
     bad = Counter(s for f, label in zip(found, toxic) if label for s in f)
-    fixed = {w[:n] for w in LEXICON for n in STEM_LETTERS if len(w) >= n}
-    fixed = {s for s in fixed if seen[s] and bad[s] >= seen[s] / 2}
     learned = [s for s, n in seen.items()
                if n >= STEM_TEXTS and bad[s] >= STEM_PRECISION * n]
     learned = sorted(learned, key=lambda s: (-bad[s], s))[:512]
-    voters = [fixed, *(set(learned[i::LEARNED_VOTERS]) for i in range(LEARNED_VOTERS))]
-    votes = np.array([[label > 0, *(not f.isdisjoint(v) for v in voters)]
-                      for f, label in zip(found, toxic)], float)
+    voters = [set(learned[i::LEARNED_VOTERS]) for i in range(LEARNED_VOTERS)]
+    votes = np.array([[label > 0, *(r in m for r in RULES), *(not f.isdisjoint(v) for v in voters)]
+                      for f, m, label in zip(found, met, toxic)], float)
     prior = float(np.clip(toxic.mean(), 0.01, 0.99))
     if not votes.any():
-        return constant_weights(prior)
-    return linear_classifier([places(f) for f in found], label_model(votes, prior))
+        return first_weights(prior)
+    return linear_classifier([places(f, m) for f, m in zip(found, met)],
+                             label_model(votes, prior), first_weights(prior))
 
 
 def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
@@ -159,7 +204,7 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     """Fit on at most ``sample`` labelled texts, in one task.
 
     Rows with a null id or label teach nothing.  Without labelled texts the
-    weights say that a tenth of all texts are toxic.
+    rules alone decide, and a text that meets none is toxic with a tenth's chance.
     """
     chosen = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("toxic")) \
         .where("id is not null and toxic is not null") \
@@ -172,7 +217,7 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
         return pa.table({"weights": [weights.astype(np.float32).tobytes()]})
 
     found = rows.groupBy("all").applyInArrow(run, "weights binary").first()
-    return np.frombuffer(found.weights, np.float32) if found else constant_weights(0.1)
+    return np.frombuffer(found.weights, np.float32) if found else first_weights(0.1)
 
 
 def toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text",
@@ -186,7 +231,7 @@ def toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            odds = np.array([weights[places(stems(x.as_py()))].sum()
+            odds = np.array([weights[places(stems(x.as_py()), rules(x.as_py()))].sum()
                              for x in batch.column(text)], float)
             made = pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made],

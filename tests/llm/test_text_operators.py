@@ -156,6 +156,21 @@ def test_toxic_words_that_begin_like_clean_ones(spark):
     assert all((r.score >= toxicity.TOXIC_SCORE) == (r.doc_id % 4 == 1) for r in scored)
 
 
+def test_insults_that_no_label_shows():
+    """Made-up texts: the labelled ones know a single insult, the others are still found."""
+    learned = ["you idiot of a miller", "the mill stands by the river"] * 40
+    weights = toxicity.fit_labels(learned, np.array([1, 0] * 40))
+
+    def odds(text):
+        return weights[toxicity.places(toxicity.stems(text), toxicity.rules(text))].sum()
+
+    for text in ("vermin", "what a bastard", "such cretins", "a m o r o n", "st*pid", "1d10t"):
+        assert odds(text) > 0 > odds("a quiet evening"), text
+    assert toxicity.rules("You are such an idiot") == {"stupidity", "aimed"}
+    assert toxicity.rules("ALL OF THIS IS LOUD") == {"shouting"}
+    assert not toxicity.rules("pigment, killjoy and shitake") and not toxicity.rules(None)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     ranks = byte_pair.vocabulary()
