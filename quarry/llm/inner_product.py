@@ -25,11 +25,27 @@ MOST_IN_LANE = 1 << 16
 #: From this cosine on, a coordinate tells more vectors apart than the length does.
 HIGH_COSINE = 0.6
 SLACK = 1e-9
+#: Scores that a task gathers before it lets go of those that can't be among the best.
+MOST_FOUND = 1 << 22
+
+
+def _leading(q: np.ndarray, v: np.ndarray, score: np.ndarray,
+             k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best different ``v`` of each ``q``, each with its best score, ties by ``v``."""
+    order = np.lexsort([-score, v, q])
+    q, v, score = q[order], v[order], score[order]
+    fresh = np.ones(len(q), bool)
+    fresh[1:] = (q[1:] != q[:-1]) | (v[1:] != v[:-1])
+    q, v, score = q[fresh], v[fresh], score[fresh]
+    order = np.lexsort([v, -score, q])
+    q, v, score = q[order], v[order], score[order]
+    keep = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return q[keep], v[keep], score[keep]
 
 
 def _best(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
           k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query id, vector id, score) of the ``k`` best vectors of each query, ties by id."""
+    """(query id, vector id, score) of the ``k`` best ids of each query, ties by id."""
     size = np.sqrt((vectors.astype(float) ** 2).sum(1))
     order = np.argsort(-size, kind="stable")
     vectors, ids, size = vectors[order], ids[order], size[order]
@@ -39,8 +55,11 @@ def _best(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
     focus = np.abs(queries).argmax(1) if queries.shape[1] else np.zeros(len(queries), int)
     part = queries[np.arange(len(queries)), focus] / np.maximum(reach, SLACK) \
         if queries.shape[1] else np.zeros(len(queries))
+    # Only the first vector of an id raises the score to beat, so that an id counts once there.
+    repeated = np.ones(len(ids), bool)
+    repeated[np.unique(ids, return_index=True)[1]] = False
     top = np.full((len(queries), k), -np.inf)
-    found = []
+    found, gathered = [], 0
     for start in range(0, len(ids), BUCKET):
         block, length = vectors[start:start + BUCKET], size[start:start + BUCKET]
         needed = top[:, 0]
@@ -66,13 +85,15 @@ def _best(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
         scores[query_ids[:, None] == ids[start:start + BUCKET]] = -np.inf
         q, v = np.nonzero((scores >= needed[:, None]) & (scores > -np.inf))
         found.append((q, ids[start + v], scores[q, v].astype(np.int64)))
+        gathered += len(q)
+        if gathered > MOST_FOUND:
+            found = [_leading(*(np.concatenate(side) for side in zip(*found)), k)]
+            gathered = 0
+        scores[:, repeated[start:start + BUCKET]] = -np.inf
         top = np.partition(np.concatenate([top, scores], 1), -k, axis=1)[:, -k:]
         top.sort(axis=1)
-    q, v, score = (np.concatenate(side) for side in zip(*found))
-    order = np.lexsort([v, -score, q])
-    q, v, score = q[order], v[order], score[order]
-    keep = np.arange(len(q)) - np.searchsorted(q, q) < k
-    return query_ids[q[keep]], v[keep], score[keep]
+    q, v, score = _leading(*(np.concatenate(side) for side in zip(*found)), k)
+    return query_ids[q], v, score
 
 
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 10,
@@ -99,6 +120,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 10,
     rows, asked = vectors.count(), queries.count()
     lanes = math.ceil(rows / min(MOST_IN_LANE, 10 * math.isqrt(rows) + 1)) or 1
     blocks = math.ceil(asked / QUERY_BLOCK) or 1
+    vectors = vectors.dropDuplicates()  # copies of a row would all meet in one lane
     place = F.xxhash64("id", F.lit(1))
 
     def each(n: int) -> Column:

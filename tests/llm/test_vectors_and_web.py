@@ -26,6 +26,27 @@ def test_largest_products(spark):
     assert inner_product.largest_products(none, none).count() == 0
 
 
+def test_largest_products_of_repeated_ids(spark):
+    """Copies of the best ids, equal and different ones, leave room for the other neighbours."""
+    dice = np.random.default_rng(2)
+    vectors = dice.integers(-90, 90, (900, 4))
+    ids = np.where(np.arange(900) < 600, np.arange(900) % 5, np.arange(900))
+    vectors[:600] *= 3
+    rows = [(int(i), v) for i, v in zip(ids, vectors.tolist())]
+    table = spark.createDataFrame(rows + rows[:5] * 20, "id long, vector array<long>")
+    asked = table.where("id >= 880")
+    got = inner_product.largest_products(table, asked, 9).collect()
+    want = []
+    for q in range(880, 900):
+        best = {}
+        for i, score in zip(ids.tolist(), (vectors @ vectors[q]).tolist()):
+            if i != q:
+                best[i] = max(score, best.get(i, score))
+        ranked = sorted(best.items(), key=lambda x: (-x[1], x[0]))[:9]
+        want += [(q, n + 1, i, score) for n, (i, score) in enumerate(ranked)]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.NET/x": ("a.net", "/x", "net/", "block"),
