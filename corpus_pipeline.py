@@ -45,9 +45,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    found = contamination.contained_items(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti") \
+    """Drop the documents that hold a benchmark item.
+
+    Texts are searched by their digest, so documents without an id are judged too.
+    """
+    keyed = docs.withColumn("digest", F.sha2("text", 256))
+    found = contamination.contained_items(keyed, read_table(spark, folder, "benchmark"), "digest")
+    return keyed.join(found.select(F.col("id").alias("digest")).distinct(), "digest", "left_anti") \
         .select(docs.columns)
 
 

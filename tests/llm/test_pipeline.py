@@ -23,3 +23,13 @@ def test_stages_on_odd_documents(spark, sf0001):
             assert ids == [0, 1, 3, 5]
         if name in ("benchmark decontamination", "byte-level BPE"):
             assert ids == [0, 1, 1, 2, 3, 4, 5]
+
+
+def test_benchmark_items_in_documents_without_id(spark, sf0001):
+    columns = read_table(spark, sf0001, "documents").schema
+    item = read_table(spark, sf0001, "benchmark").first().text
+    texts = [(None, f"before {item} after"), (5, item), (None, "a text of its own"), (None, None)]
+    docs = spark.createDataFrame(
+        [tuple({"doc_id": i, "text": t}.get(c) for c in columns.names) for i, t in texts], columns)
+    kept = corpus_pipeline.drop_contaminated(spark, docs, sf0001).collect()
+    assert {r.text for r in kept} == {"a text of its own", None} and len(kept) == 2
