@@ -181,15 +181,20 @@ def linear_classifier(rows: list[np.ndarray], target: np.ndarray, first: np.ndar
     return made
 
 
-def fit_labels(texts: list[str | None], toxic: np.ndarray) -> np.ndarray:
-    """Weight per feature."""
-    found, met = [stems(t) for t in texts], [rules(t) for t in texts]
+def learned_voters(found: list[set[str]], toxic: np.ndarray) -> list[set[str]]:
+    """All stems that go with toxicity in the labelled texts, dealt out to the voters."""
     seen = Counter(s for f in found for s in f)
     bad = Counter(s for f, label in zip(found, toxic) if label for s in f)
     learned = [s for s, n in seen.items()
                if n >= STEM_TEXTS and bad[s] >= STEM_PRECISION * n]
-    learned = sorted(learned, key=lambda s: (-bad[s], s))[:512]
-    voters = [set(learned[i::LEARNED_VOTERS]) for i in range(LEARNED_VOTERS)]
+    learned.sort(key=lambda s: (-bad[s], s))
+    return [set(learned[i::LEARNED_VOTERS]) for i in range(LEARNED_VOTERS)]
+
+
+def fit_labels(texts: list[str | None], toxic: np.ndarray) -> np.ndarray:
+    """Weight per feature."""
+    found, met = [stems(t) for t in texts], [rules(t) for t in texts]
+    voters = learned_voters(found, toxic)
     votes = np.array([[label > 0, *(r in m for r in RULES), *(not f.isdisjoint(v) for v in voters)]
                       for f, m, label in zip(found, met, toxic)], float)
     prior = float(np.clip(toxic.mean(), 0.01, 0.99))

@@ -171,6 +171,13 @@ def test_insults_that_no_label_shows():
     assert not toxicity.rules("pigment, killjoy and shitake") and not toxicity.rules(None)
 
 
+def test_every_telling_word_gets_a_voter():
+    """Made-up words: 700 invented insults, each in eight toxic texts."""
+    found = [{f"insult {i % 70 * 10 + k}" for k in range(10)} for i in range(560)]
+    voters = toxicity.learned_voters(found + [{"calm"}] * 20, np.array([1] * 560 + [0] * 20))
+    assert set().union(*voters) == {f"insult {i}" for i in range(700)}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     ranks = byte_pair.vocabulary()
