@@ -152,6 +152,9 @@ def linear_classifier(rows: list[np.ndarray], target: np.ndarray, first: np.ndar
     def total(values: np.ndarray) -> np.ndarray:
         return np.bincount(present, np.repeat(values, sizes), minlength=len(known))
 
+    def loss(odds: np.ndarray, weights: np.ndarray) -> float:
+        return (np.logaddexp(0, odds) - target * odds).sum() + ridge / 2 * (weights @ weights)
+
     seen, mean = total(np.ones(len(rows))), target.mean()
     scale = np.abs(total(target) - seen * mean) / np.sqrt(seen * mean * (1 - mean) + 1)
     scale[-1] = 10  # the constant
@@ -172,8 +175,12 @@ def linear_classifier(rows: list[np.ndarray], target: np.ndarray, first: np.ndar
             left -= far * curve
             size, before = left @ left, size
             way = left + size / before * way
-        weights += step
-        odds = start + np.add.reduceat((scale * weights)[present], starts)
+        along = np.add.reduceat((scale * step)[present], starts)
+        before = loss(odds, weights)
+        # A whole step can lead too far, and then the fit would never settle.
+        while loss(odds + along, weights + step) > before and np.abs(step).max() > 1e-6:
+            step, along = step / 2, along / 2
+        weights, odds = weights + step, odds + along
         if np.abs(step).max() < 1e-3:
             break
     made = first.copy()
@@ -193,7 +200,9 @@ def learned_voters(found: list[set[str]], toxic: np.ndarray) -> list[set[str]]:
 
 def fit_labels(texts: list[str | None], toxic: np.ndarray) -> np.ndarray:
     """Weight per feature."""
-    found, met = [stems(t) for t in texts], [rules(t) for t in texts]
+    names: dict[str, str] = {}  # holds each stem once in memory, however many texts have it
+    found = [{names.setdefault(s, s) for s in stems(t)} for t in texts]
+    met = [rules(t) for t in texts]
     voters = learned_voters(found, toxic)
     votes = np.array([[label > 0, *(r in m for r in RULES), *(not f.isdisjoint(v) for v in voters)]
                       for f, m, label in zip(found, met, toxic)], float)
