@@ -26,7 +26,9 @@ import math
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +48,7 @@ BLOCK_IDS = 1 << 16
 TEXT_BYTES = 1 << 24
 #: A task starts another file beyond so many ids.
 FILE_IDS = 1 << 23
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_200_000
 ROWS_AT_ONCE = 256
 # The white space of the vocabulary's split pattern.
 BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -71,13 +73,19 @@ class Encoder:
             self.tokenizer = Tokenizer.from_str(self.vocabulary)
             self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         split = [PIECES.findall(text or "") for text in texts]
+        pieces = list(chain.from_iterable(split))
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for piece, made in zip(new, self.tokenizer.encode_batch_fast(
+        made = list(map(self.known.get, pieces))
+        missing = [i for i, ids in enumerate(made) if ids is None]
+        new = list({pieces[i] for i in missing})
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(
                 new, add_special_tokens=False)):
-            self.known[piece] = np.array(made.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+            self.known[piece] = array("I", found.ids).tobytes()
+        for i in missing:
+            made[i] = self.known[pieces[i]]
+        ends = np.cumsum([0, *map(len, split)]).tolist()
+        return [b"".join(made[a:b]) for a, b in pairwise(ends)]
 
 
 def to_planes(ids: np.ndarray, bits: int) -> np.ndarray:
