@@ -100,8 +100,8 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 def distinct_count_with_null(df: DataFrame, column: str, alias: str = "n") -> DataFrame:
     """Number of distinct values, null counted as one more value when present."""
-    return df.agg((F.count_distinct(column) +
-                   F.max(F.col(column).isNull().cast("int"))).cast("bigint").alias(alias))
+    has_null = F.coalesce(F.max(F.col(column).isNull().cast("int")), F.lit(0))
+    return df.agg((F.count_distinct(column) + has_null).cast("bigint").alias(alias))
 
 
 def share_of_total(df: DataFrame, count_col: str, alias: str = "pct",

@@ -8,8 +8,6 @@ join whose skewed partitions it splits.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +35,6 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, left_on: str, right_on
     return lhs.join(rhs, cond, "left").select(out_cols)
 
 
-def attach_counts(base: DataFrame, counts: DataFrame, key: str,
-                  fill: dict[str, int] | None = None) -> DataFrame:
-    """Left-join pre-aggregated per-key counts onto ``base``; absent counts become ``fill``."""
-    out = base.join(counts, on=key, how="left")
-    return out.fillna(fill) if fill else out
-
-
 def key_membership(df: DataFrame, keys: DataFrame, left_key: str, right_key: str,
                    flag: str = "known") -> DataFrame:
     """Add a boolean ``flag``: whether ``left_key`` occurs among ``keys[right_key]``.
@@ -54,10 +45,3 @@ def key_membership(df: DataFrame, keys: DataFrame, left_key: str, right_key: str
     distinct = keys.select(F.col(right_key).alias("__k")).distinct().withColumn(flag, F.lit(True))
     joined = df.join(distinct, df[left_key] == distinct["__k"], "left").drop("__k")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
-def common_columns(*frames: DataFrame) -> Sequence[str]:
-    names = set(frames[0].columns)
-    for f in frames[1:]:
-        names &= set(f.columns)
-    return [c for c in frames[0].columns if c in names]

@@ -11,25 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from quarry.functions.columns import NA_TOKEN
 
 
-def missing_flag(df: DataFrame, name: str, na_token: str | None = NA_TOKEN) -> Column:
-    """1 where the value is missing: null, NaN, or the NA token in a text column."""
-    field = df.schema[name]
-    c = F.col(name)
-    missing = c.isNull()
-    if na_token is not None and isinstance(field.dataType, StringType):
-        missing = missing | (c == F.lit(na_token))
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        missing = missing | F.isnan(c)
-    return F.when(missing, 1).otherwise(0)
-
-
 def quote(name: str) -> str:
     """A column name quoted for SQL text."""
     return "`" + name.replace("`", "``") + "`"
@@ -69,24 +57,28 @@ def _names(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         "position int, column_name string, data_type string")
 
 
-def _missing_sql(na_token: str | None) -> Callable[[str, DataType], str]:
+def _missing_sql(na_token: str | None, nan: bool) -> Callable[[str, DataType], str]:
     def fn(q: str, t: DataType) -> str:
         cond = f"{q} IS NULL"
         if na_token is not None and isinstance(t, StringType):
             cond += f" OR {q} = '{na_token}'"
-        if isinstance(t, (DoubleType, FloatType)):
+        if nan and isinstance(t, (DoubleType, FloatType)):
             cond += f" OR isnan({q})"
         return f"count_if({cond})"
     return fn
 
 
-def missing_profile(df: DataFrame, na_token: str | None = NA_TOKEN) -> DataFrame:
-    """(position, column_name, missing_pct) for every column; 0 to 100."""
+def missing_profile(df: DataFrame, na_token: str | None = NA_TOKEN, nan: bool = True
+                    ) -> DataFrame:
+    """(position, column_name, missing_pct) for every column; 0 to 100.
+
+    Null is missing, in text columns ``na_token`` too, and with ``nan`` what is not a number.
+    """
     if not df.columns:
         return df.sparkSession.createDataFrame([], "position int, column_name string, "
                                                    "missing_pct double")
     per = per_column_agg(df, df.columns, {
-        "missing": _missing_sql(na_token),
+        "missing": _missing_sql(na_token, nan),
         "rows": lambda q, t: "count(1)",
     })
     out = _names(df).join(per, "position", "left")

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType
 
 
 def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -131,7 +131,3 @@ def one_hot(df: DataFrame, columns: Sequence[str],
     keep = [c for c in df.columns if c not in set(columns)]
     dummies = [indicator(c, lv).alias(f"{c}_{lv}") for c in columns for lv in found[c]]
     return df.select(*keep, *dummies)
-
-
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]

@@ -9,7 +9,7 @@ partition then holds at most one row per calendar day of that listing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -75,3 +75,14 @@ def coverage(calendar: DataFrame, days: int = 365, key: str = "listing_id",
                                    F.max(date).alias("last_date"),
                                    F.count_distinct(date).alias("days_present"))
     return per.withColumn("missing_days", (F.lit(days) - F.col("days_present")).cast("bigint"))
+
+
+def last_known(value: str, key: str = "listing_id", date: str = "date") -> Column:
+    """The key's latest non-null value up to the row's date, or else its first later one.
+
+    For tables with one row per key and date.
+    """
+    along = Window.partitionBy(key).orderBy(date)
+    later = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return F.coalesce(F.last(value, ignorenulls=True).over(along),
+                      F.first(value, ignorenulls=True).over(later))

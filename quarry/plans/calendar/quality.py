@@ -23,7 +23,7 @@ CHECKS = [
 ]
 # Well-formed money text: `$`, digits with a comma before each group of
 # three, a point and two digits.
-MONEY_PATTERN = r"^\$[0-9]{1,3}(,[0-9]{3})*\.[0-9]{2}$"
+MONEY_PATTERN = r"^\$[0-9]{1,3}(,[0-9]{3})*\.[0-9]{2}\z"
 CALENDAR_COLUMNS = ["listing_id", "date", "available", "price"]
 # Copies of one row that are written together.
 PIECE_ROWS = 10_000

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import na_to_null, percent_of
+from quarry.functions.columns import na_to_null, parse_money, percent_of
 from quarry.operators.aggregate import (
     distinct_count_with_null,
     group_agg,
@@ -146,3 +146,36 @@ def host_portfolio(spark: SparkSession, folder: str) -> DataFrame:
         "neighbourhoods": F.count_distinct("neighbourhood_cleansed"),
         "mean_booked_ratio": F.avg("booked_ratio"),
     })
+
+
+def review_score_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per band of ten review points: listings, mean booked ratio and mean price."""
+    score = F.nanvl("review_scores_rating", F.lit(None).cast("double"))
+    pop = popularity_from_tables(spark, folder).withColumn(
+        "score_band", (F.floor(score / 10) * 10).cast("int"))
+    return group_agg(pop, ["score_band"], {
+        "listings": F.count(F.lit(1)),
+        "mean_booked_ratio": F.avg("booked_ratio"),
+        "mean_price": F.avg("price"),
+    })
+
+
+def stay_discount_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stay (a week, a month) and offer: listings, mean discount and mean booked ratio.
+
+    A stay's price is set against as many nights at the listing's own price,
+    in whole cents.
+    """
+    def stay(name: str, price: str, nights: int):
+        return F.struct(F.lit(name).alias("stay"), parse_money(price).alias("asked"),
+                        (nights * F.col("price")).alias("full"))
+
+    cents = lambda c: F.round(F.col(c) * 100)
+    stays = popularity_from_tables(spark, folder).where("price > 0").select("booked_ratio", F.inline(
+        F.array(stay("week", "weekly_price", 7), stay("month", "monthly_price", 30))))
+    offer = F.when(F.col("asked").isNull(), "no price") \
+        .when(cents("asked") < cents("full"), "discount").otherwise("no discount")
+    return stays.groupBy("stay", offer.alias("offer")).agg(
+        F.count("*").alias("listings"),
+        F.avg(100 * (1 - F.col("asked") / F.col("full"))).alias("mean_discount_pct"),
+        F.avg("booked_ratio").alias("mean_booked_ratio"))

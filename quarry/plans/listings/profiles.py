@@ -19,12 +19,12 @@ from quarry.session import checkpoint_root
 
 def listings_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Percent missing (null or ``N/A``) of every listings column."""
-    return missing_profile(read_listings(spark, folder))
+    return missing_profile(read_listings(spark, folder), nan=False)
 
 
 def calendar_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Percent missing of every calendar column."""
-    return missing_profile(read_calendar(spark, folder))
+    return missing_profile(read_calendar(spark, folder), nan=False)
 
 
 def listings_missing_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,24 +110,24 @@ def category_label_names(spark: SparkSession, folder: str) -> DataFrame:
 def label_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per label: rows whose item ends in 0, in 1, in anything else, or lack it.
 
-    Each raw categories row (repeats counting) becomes one (label, value)
-    cell per label, and the cells are counted per label: a narrow grouped
-    aggregation that combines on the map side.
+    Each raw categories row (repeats counting) gives one row per item that it
+    holds, the first if a label comes twice.  They are counted per label, and
+    the rows that lack a label are the rest.
     """
     cats = read_categories(spark, folder)
-    labels = label_names(cats)
     names, values = F.col("__names"), F.col("__values")
-    cells = F.array(*[F.struct(F.lit(lb).alias("label"),
-                               item_value(names, values, lb).alias("v"))
-                      for lb in labels])
-    long = with_items(cats).select(F.inline(cells))
+    items = with_items(cats).select(F.explode(F.filter(
+        F.arrays_zip(names.alias("label"), values.alias("v"), F.transform(
+            names, lambda name, i: F.array_position(names, name) == i + 1).alias("first")),
+        lambda x: x["first"])).alias("item")).select("item.label", "item.v")
     v = F.col("v")
-    out = long.groupBy("label").agg(
+    counts = items.groupBy("label").agg(
         F.count_if(v == "0").alias("zeros"), F.count_if(v == "1").alias("ones"),
-        F.count_if(v.isNotNull() & ~v.isin("0", "1")).alias("others"),
-        F.count_if(v.isNull()).alias("missing"))
-    order = F.create_map(*[x for i, lb in enumerate(labels) for x in (F.lit(lb), F.lit(i))])
-    return out.orderBy(order[F.col("label")])
+        F.count_if(~v.isin("0", "1")).alias("others"), F.count("*").alias("there"))
+    rows = cats.select(F.count("*")).scalar()
+    filled = [F.coalesce(c, F.lit(0)).alias(c) for c in ("zeros", "ones", "others")]
+    return label_names_frame(cats).join(counts, "label", "left").orderBy("position").select(
+        "label", *filled, (rows - F.coalesce("there", F.lit(0))).alias("missing"))
 
 
 def messages_etl(spark: SparkSession, folder: str) -> DataFrame:

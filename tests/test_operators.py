@@ -291,7 +291,3 @@ def test_small_messages(spark):
     assert out[2]["related"] == 2
     assert out[3]["related"] is None
     assert out[4]["message"] is None and out[4]["offer"] == 1
-
-
-def test_math_guard():
-    assert math.isfinite(t_two_sided_p(0.5, 3))

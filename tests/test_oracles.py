@@ -9,14 +9,25 @@ import pytest
 from quarry.plans import oracle
 from quarry.plans.calendar import occupancy, quality
 from quarry.plans.classifier import model as classifier
-from quarry.plans.listings import days, hosts, popularity, price, profiles
+from quarry.plans.listings import (
+    amenities,
+    days,
+    hosts,
+    popularity,
+    price,
+    profiles,
+    revenue,
+    trends,
+)
 from quarry.plans.messages import etl, features, labels
+from quarry.plans.messages import quality as message_quality
 from quarry.streaming import listing_days as days_stream
 from quarry.streaming import occupancy as occupancy_stream
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
 
-MODULES = [days, hosts, popularity, price, profiles, occupancy, quality, etl, features, labels,
+MODULES = [amenities, revenue, trends, days, hosts, popularity, price, profiles, occupancy, quality,
+           etl, features, labels, message_quality,
            days_stream, occupancy_stream, classifier]
 NAMES = sorted(oracle.all_sql())
 # The column that the rows of a query are ordered by, and whether it falls.
