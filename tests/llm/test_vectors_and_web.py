@@ -47,6 +47,33 @@ def test_largest_products_of_repeated_ids(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_products_beyond_exact_floats(spark):
+    dice = np.random.default_rng(5)
+    near = [[(1 << 30) + int(x), (1 << 30) - int(x)] for x in dice.integers(0, 9, 40)]
+    rows = [(i, [a, b + i % 3]) for i, (a, b) in enumerate(near)] + [(99, [1 << 30, 1])]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    got = inner_product.largest_products(table, table.where("id >= 38"), 12).collect()
+    want = []
+    for q, x in rows[38:]:
+        ranked = sorted((-(x[0] * v[0] + x[1] * v[1]), i) for i, v in rows if i != q)[:12]
+        want += [(q, n + 1, i, -score) for n, (score, i) in enumerate(ranked)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_short_vectors_are_passed_over(spark):
+    """Lengths fall by half from lane to lane, so few lanes can hold one of the best."""
+    dice = np.random.default_rng(6)
+    way = dice.normal(size=(800, 4)) + 2
+    rows = [(i, (v * 2.0 ** (20 - i // 50)).astype(int).tolist()) for i, v in enumerate(way)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    lanes, tops = inner_product.by_length(table, 16)
+    assert len(tops) == 16 and tops == sorted(tops, reverse=True)
+    best = inner_product.largest_products(table, table, 10).groupBy("query_id") \
+        .agg({"score": "min"}).toDF("id", "least")
+    open_ones = inner_product.open_lanes(lanes.drop("lane").join(best, "id"), tops, 1).count()
+    assert open_ones < 800 * 15 / 4
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.NET/x": ("a.net", "/x", "net/", "block"),
