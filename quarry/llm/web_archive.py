@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import stored
+
 #: Header fields of a record by the version that the file's first block states.
 ARC_FIELDS = {
     "1": ("url", "ip", "date", "type", "length"),
@@ -30,6 +32,7 @@ ARC_FIELDS = {
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_BATCH = 500
+RECORDS_PER_FILE = 20_000
 _CAPTURE = "url string, ip string, date string, headers binary, payload binary, digest string"
 _LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 
@@ -131,18 +134,28 @@ def _converted(row: dict) -> bytes:
                    WARC_Refers_To_Date=_iso(row["kept_date"]))
 
 
-def write_warc(captures: DataFrame, path: str, least_bytes: int = 0) -> str:
-    """Write captures as WARC files into a new folder.
+def write_warc(captures: DataFrame, path: str, least_bytes: int = 0,
+               latest: tuple[str, ...] = ()) -> str:
+    """Write captures as compressed WARC files into a new folder.
 
-    Of equal payloads of at least ``least_bytes``, the capture of the latest
-    date, then largest URL, is a response and the others are revisits without
-    the payload; captures alike in date and URL too are all responses.  The
-    files are compressed as a whole, one for each partition.
+    Of equal payloads of at least ``least_bytes``, the capture of the greatest
+    ``latest`` columns, then date, then URL, is a response and the others are
+    revisits without the payload; captures alike in all of these are all
+    responses.  A null payload counts as an empty one, and captures without
+    URL or date get ``unknown:`` and the year 1970.  No file has more than
+    ``RECORDS_PER_FILE`` records, as each is read back as a whole.
     """
-    latest = captures.where(F.octet_length("payload") >= least_bytes).groupBy("digest") \
-        .agg(F.max(F.struct("date", "url")).alias("kept"))
-    other = F.col("kept") != F.struct("date", "url")
-    marked = captures.join(latest, "digest", "left").select(
+    nothing = {"url": "unknown:", "date": "19700101000000", "digest": payload_digest(b"")}
+    captures = captures.withColumns({
+        "payload": F.coalesce("payload", F.lit(b"")),
+        **{c: F.coalesce(c, F.lit(value)) for c, value in nothing.items()}})
+    rank = F.struct(*latest, "date", "url")
+    # Stored, so that Spark can split the join on a payload that very many captures share.
+    kept = stored(captures.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
+                  .agg(F.max(rank).alias("kept"), F.count("*").alias("copies"))
+                  .where("copies > 1").drop("copies"), "kept-payloads")
+    other = F.col("kept") != rank
+    marked = captures.join(kept, "digest", "left").select(
         "url", "ip", "date", "headers", "digest", F.when(other, F.lit(b"")).otherwise(
             F.col("payload")).alias("payload"), F.octet_length("payload").alias("bytes"),
         F.when(other, F.col("kept.date")).alias("kept_date"),
@@ -164,7 +177,7 @@ def write_warc(captures: DataFrame, path: str, least_bytes: int = 0) -> str:
     # The text writer puts each value's bytes in the file as they are, and ends each record.
     marked.mapInArrow(lambda b: _batches(records(b), schema.names, schema), "record binary") \
         .select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n") \
-        .option("compression", "gzip").text(path)
+        .option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
     return path
 
 
@@ -188,7 +201,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     schema = pa.schema([("type", pa.string()), ("id", pa.string()), ("url", pa.string()),
                         ("date", pa.string()), ("digest", pa.string()), ("bytes", pa.int64()),
-                        ("refers_to", pa.string()), ("refers_to_date", pa.string()),
+                        ("refers_to", pa.string()), ("refers_to_url", pa.string()),
                         ("payload", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -203,11 +216,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     yield (kind, fields["warc-record-id"], fields["warc-target-uri"],
                            fields["warc-date"],
                            fields["warc-payload-digest"].removeprefix("sha1:"), size,
-                           fields.get("warc-refers-to"), fields.get("warc-refers-to-date"),
+                           fields.get("warc-refers-to"), fields.get("warc-refers-to-target-uri"),
                            payload if kind == "response" else None)
 
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path) \
         .select("content").mapInArrow(
             lambda b: _batches(rows(b), schema.names, schema),
             "type string, id string, url string, date string, digest string, bytes long, "
-            "refers_to string, refers_to_date string, payload binary")
+            "refers_to string, refers_to_url string, payload binary")

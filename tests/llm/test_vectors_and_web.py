@@ -120,3 +120,21 @@ def test_archives(spark):
     assert (early.type, early.bytes, early.refers_to) == ("revisit", len(tricky), late.id)
     assert early.digest == late.digest == web_archive.payload_digest(tricky)
     assert (got["http://e"].type, got["http://e"].bytes) == ("response", 0)
+
+
+def test_captures_with_nulls_and_many_copies(spark):
+    """Made-up captures; one payload fills most of the table."""
+    rows = [(f"http://x/{i}", None, "20200101000000", None, b"same", web_archive.payload_digest(b"same"), i)
+            for i in range(300)]
+    rows += [(None, None, None, None, None, None, 900)]
+    table = spark.createDataFrame(rows, "url string, ip string, date string, headers binary, "
+                                        "payload binary, digest string, number long")
+    path = web_archive.write_warc(table, fresh_work_path(spark, "warc-test"), latest=("number",))
+    got = {r.url: r for r in web_archive.read_warc(spark, path).collect()}
+    assert len(got) == 301
+    assert {u for u, r in got.items() if r.type == "response"} == {"http://x/299", "unknown:"}
+    assert {r.refers_to_url for u, r in got.items() if r.type == "revisit"} == {"http://x/299"}
+    assert (got["unknown:"].bytes, got["unknown:"].digest) == (0, web_archive.payload_digest(b""))
+    nothing = web_archive.write_warc(table.limit(0), fresh_work_path(spark, "warc-test"),
+                                     latest=("number",))
+    assert web_archive.read_warc(spark, nothing).collect() == []
