@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import _BYTE_VALUES, byte_hash, scramble, sliding_minimum, text_slices
 from quarry.llm.passages import LAST_ID, _signed, _text_marks
+from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
 
 LENGTH = 100
@@ -270,8 +271,10 @@ def remove_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "te
     key = F.coalesce(F.col(id).cast("long"), F.lit(LAST_ID)).alias("key")
     texts = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
     whole = texts.where(F.octet_length("text") >= length).select("key", F.md5("text").alias("sum"))
-    firsts = whole.groupBy("sum").agg(F.min("key").alias("first"), F.max("key").alias("last")) \
-        .where("first < last")
+    # What is joined back is stored first: Spark can then split the join on a text or string that
+    # very many documents share, which it can't while one side is still being aggregated.
+    firsts = stored(whole.groupBy("sum").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+                    .where("first < last"), "copied-texts")
     copies = whole.join(firsts, "sum").where("key > first").groupBy("key") \
         .agg(F.collect_set("sum").alias("sums"))
     marked = texts.join(copies, "key", "left").select("key", "text", F.coalesce(
@@ -279,14 +282,16 @@ def remove_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "te
     new = marked.where("not copied").select("key", "text")
 
     anchors = new.mapInArrow(_anchors(length), "key long, anchor long")
-    twice = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    twice = stored(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"),
+                   "repeated-anchors")
     shared = anchors.join(twice, "anchor").groupBy("key") \
         .agg(F.collect_set("anchor").alias("anchors"))
     near = new.join(shared, "key")
     runs = near.mapInArrow(_surroundings(length, False),
                            "hash long, key long, place long, size long")
-    earliest = runs.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"),
-                                        F.count("*").alias("n")).where("n > 1")
+    earliest = stored(runs.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"),
+                                               F.count("*").alias("n")).where("n > 1"),
+                      "repeated-surroundings")
     copied = runs.join(earliest, "hash").where(F.struct("key", "place") != F.col("first")) \
         .select("key", "place", "size")
     sorted_ = near.mapInArrow(_surroundings(length, True), (

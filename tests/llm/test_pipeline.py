@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from quarry.sources.tables import read_table
 
@@ -25,6 +27,18 @@ def test_stages_on_odd_documents(spark, sf0001):
             assert ids == [0, 1, 1, 2, 3, 4, 5]
 
 
+def test_other_columns_stay_as_they_are(spark, sf0001):
+    """Columns of names that the stages use themselves."""
+    extra = ["url", "tail", "digest", "others", "packed", "n_removed", "component"]
+    docs = read_table(spark, sf0001, "documents").where("doc_id < 40")
+    docs = docs.select("*", *(F.concat(F.lit(c), "doc_id").alias(c) for c in extra))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        made = stage(spark, docs, sf0001)
+        assert made.columns == docs.columns, name
+        rows = made.collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in extra), name
+
+
 def test_benchmark_items_in_documents_without_id(spark, sf0001):
     columns = read_table(spark, sf0001, "documents").schema
     item = read_table(spark, sf0001, "benchmark").first().text
