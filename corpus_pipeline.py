@@ -16,9 +16,24 @@ from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
 
 
+KEYS = ("doc_id", "text")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with all other columns in one, so that no name clashes with a stage's own."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in KEYS]
+    return docs.select(*KEYS, F.struct(*others or [F.lit(0)]).alias("others"))
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``docs`` with the columns that :func:`packed` put together."""
+    return docs.select([F.col(c) if c in KEYS else F.col("others")[c].alias(c) for c in columns])
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the quality classifier doesn't take for junk."""
-    return quality.rated_documents(spark, docs, folder).where(quality.kept()).drop("tail")
+    rated = quality.rated_documents(spark, packed(docs), folder)
+    return unpacked(rated.where(quality.kept()), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents with nothing left go."""
-    cut = passages.remove_repeats(docs, carry=("lang", "source"))
-    return cut.where("n_removed = 0 or n_removed < n_words") \
+    cut = passages.remove_repeats(packed(docs), carry=("others",))
+    return unpacked(cut.where("n_removed = 0 or n_removed < n_words"), docs.columns) \
         .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -49,10 +64,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Texts are searched by their digest, so documents without an id are judged too.
     """
-    keyed = docs.withColumn("digest", F.sha2("text", 256))
+    keyed = packed(docs).withColumn("digest", F.sha2("text", 256))
     found = contamination.contained_items(keyed, read_table(spark, folder, "benchmark"), "digest")
-    return keyed.join(found.select(F.col("id").alias("digest")).distinct(), "digest", "left_anti") \
-        .select(docs.columns)
+    clean = keyed.join(found.select(F.col("id").alias("digest")).distinct(), "digest", "left_anti")
+    return unpacked(clean, docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

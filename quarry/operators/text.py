@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import stored
+
 # Terms for counting and weighting: maximal runs of two or more Unicode
 # letters, digits or underscores, taken from the lower-cased text.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -115,7 +117,8 @@ def tfidf(docs: DataFrame, use_idf: bool = True) -> DataFrame:
 
     idf(t) = ln((1 + n) / (1 + df(t))) + 1 with n the rows of ``docs``,
     those without terms included.  The document count is a scalar subquery;
-    the per-document norm is a window over the document's own terms.  Until
+    the per-document norm is a window over the document's own terms.  The idf
+    table is stored, so that the join on a very frequent term can be split.  Until
     the last join a digest stands for the text, which is shuffled only once.
     """
     keyed = docs.select(F.unhex(F.md5("message")).alias("doc"), "message")
@@ -123,8 +126,8 @@ def tfidf(docs: DataFrame, use_idf: bool = True) -> DataFrame:
     if use_idf:
         n_docs = docs.select(F.count(F.lit(1))).scalar()
         freq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-        idf = freq.select("term", (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df")))
-                                   + F.lit(1.0)).alias("idf"))
+        idf = stored(freq.select("term", (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df")))
+                                          + F.lit(1.0)).alias("idf")), "idf")
         raw = counts.join(idf, "term").select(
             "doc", "term", (F.col("count") * F.col("idf")).alias("raw"))
     else:

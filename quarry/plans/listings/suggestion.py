@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import parse_money
 from quarry.plans.listings.days import read_listings
-from quarry.session import fresh_work_path
-from quarry.sources.tables import table_scan, table_sink
+from quarry.sources.tables import stored
 
 KINDS = ["neighbourhood_cleansed", "property_type", "room_type", "bed_type",
          "cancellation_policy", "host_is_superhost"]
@@ -61,11 +60,8 @@ def suggest_prices(listings: DataFrame, folds: int = FOLDS) -> DataFrame:
     if not sizes:
         return prepared.select("id", "price", F.lit(None).cast("double").alias("suggested_price"),
                                F.lit(None).cast("double").alias("gap_pct"))
-    spark = listings.sparkSession
-    vectors = table_scan(spark, table_sink(
-        Pipeline(stages=stages).fit(prepared).transform(prepared)
-        .select("id", "price", "fold", "label", "features"),
-        fresh_work_path(spark, "listing-features")))
+    vectors = stored(Pipeline(stages=stages).fit(prepared).transform(prepared)
+                     .select("id", "price", "fold", "label", "features"), "listing-features")
     parts = []
     for fold in sorted(sizes):
         own = vectors.where(F.col("fold") == fold)

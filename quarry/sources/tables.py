@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from quarry.session import fresh_work_path
+
 # Text that CSV exports use for a missing value.
 CSV_NULL_TOKENS = ("", "N/A", "NA", "NaN", "nan", "null", "NULL")
 
@@ -62,6 +64,17 @@ def table_sink(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the session's work folder and read it back.
+
+    Its size is then known to Spark, which can split a skewed join with it;
+    a side that is aggregated in the stage of the join can't be split.
+    """
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a whole table written by :func:`table_sink`."""
     return spark.read.parquet(path)
