@@ -9,7 +9,7 @@ DataFrame.  Densities stay entirely in Spark.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -30,7 +30,8 @@ def _d(name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def correlation_pairs(df: DataFrame, variables: Sequence[str]) -> DataFrame:
+def correlation_pairs(df: DataFrame, variables: Sequence[str], weight: str | None = None,
+                      spreads: Mapping[str, str] | None = None) -> DataFrame:
     """(var_1, var_2, r) for every pair with var_1 after var_2 in ``variables``.
 
     r is Pearson's correlation over the rows where both are non-null; null
@@ -44,7 +45,14 @@ def correlation_pairs(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     full precision with plain sums.  The per-pattern moments are merged per
     pair on the driver with the exact pooled formula.  Cost: two scans with
     narrow aggregations, for any number of rows.
+
+    A row may sum up several: ``weight`` names the column with their number.
+    One variable may differ among them if its column holds their mean, and
+    ``spreads`` names the column with the sum of squared deviations from it.
     """
+    spreads = spreads or {}
+    if len(spreads) > 1:
+        raise ValueError("only one variable may differ among the rows that a row sums up")
     names = list(variables)
     pairs = [(i, j) for i in range(len(names)) for j in range(i)]
     spark = df.sparkSession
@@ -54,12 +62,16 @@ def correlation_pairs(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     q = [quote(c) for c in names]
     v = [f"CAST({c} AS DOUBLE)" for c in q]
     bits = " + ".join(f"IF({c} IS NULL, 0, {1 << i})" for i, c in enumerate(q))
-    keyed = df.select(F.expr(bits).alias("pattern"), *[F.expr(x).alias(f"v{i}")
-                                                       for i, x in enumerate(v)])
-    first = [F.count(F.lit(1)).alias("n")]
-    for i in range(len(names)):
-        first += [F.avg(f"v{i}").alias(f"m{i}"), F.min(f"v{i}").alias(f"lo{i}"),
-                  F.max(f"v{i}").alias(f"hi{i}")]
+    keyed = df.select(F.expr(bits).alias("pattern"),
+                      (F.col(weight) if weight else F.lit(1)).alias("w"),
+                      *[F.expr(x).alias(f"v{i}") for i, x in enumerate(v)],
+                      *[F.col(spreads[c]).alias(f"s{i}") for i, c in enumerate(names)
+                        if c in spreads])
+    first = [F.sum("w").alias("n")]
+    for i, name in enumerate(names):
+        first += [(F.sum(F.col("w") * F.col(f"v{i}")) / F.sum("w")).alias(f"m{i}"),
+                  F.min(f"v{i}").alias(f"lo{i}"), F.max(f"v{i}").alias(f"hi{i}"),
+                  (F.sum(f"s{i}") if name in spreads else F.lit(0.0)).alias(f"within{i}")]
     patterns = {p["pattern"]: p.asDict() for p in keyed.groupBy("pattern").agg(*first).collect()}
     if not patterns:
         return spark.createDataFrame([(names[i], names[j], None) for i, j in pairs], schema)
@@ -71,10 +83,9 @@ def correlation_pairs(df: DataFrame, variables: Sequence[str]) -> DataFrame:
 
     dev = [F.coalesce(F.col(f"v{i}") - F.expr(mean_of(i)), F.lit(0.0))
            for i in range(len(names))]
-    centred = keyed.select("pattern", *[d.alias(f"d{i}") for i, d in enumerate(dev)])
-    second = [F.sum(F.col(f"d{i}") * F.col(f"d{i}")).alias(f"c{i}_{i}")
-              for i in range(len(names))]
-    second += [F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"c{i}_{j}") for i, j in pairs]
+    centred = keyed.select("pattern", "w", *[d.alias(f"d{i}") for i, d in enumerate(dev)])
+    second = [F.sum(F.col("w") * F.col(f"d{i}") * F.col(f"d{j}")).alias(f"c{i}_{j}")
+              for i, j in [*((i, i) for i in range(len(names))), *pairs]]
     for p in centred.groupBy("pattern").agg(*second).collect():
         patterns[p["pattern"]].update(p.asDict())
     rows = []
@@ -84,15 +95,19 @@ def correlation_pairs(df: DataFrame, variables: Sequence[str]) -> DataFrame:
         n = sum(p["n"] for p in parts)
         r = None
         if n >= 2:
-            lo_i, hi_i = min(p[f"lo{i}"] for p in parts), max(p[f"hi{i}"] for p in parts)
-            lo_j, hi_j = min(p[f"lo{j}"] for p in parts), max(p[f"hi{j}"] for p in parts)
-            if lo_i < hi_i and lo_j < hi_j:
+            def varies(k: int) -> bool:
+                return (min(p[f"lo{k}"] for p in parts) < max(p[f"hi{k}"] for p in parts)
+                        or any(p[f"within{k}"] > 0 for p in parts))
+
+            if varies(i) and varies(j):
                 mi = sum(p["n"] * p[f"m{i}"] for p in parts) / n
                 mj = sum(p["n"] * p[f"m{j}"] for p in parts) / n
                 sxy = sum(p[f"c{i}_{j}"] + p["n"] * (p[f"m{i}"] - mi) * (p[f"m{j}"] - mj)
                           for p in parts)
-                sxx = sum(p[f"c{i}_{i}"] + p["n"] * (p[f"m{i}"] - mi) ** 2 for p in parts)
-                syy = sum(p[f"c{j}_{j}"] + p["n"] * (p[f"m{j}"] - mj) ** 2 for p in parts)
+                sxx = sum(p[f"c{i}_{i}"] + p[f"within{i}"] + p["n"] * (p[f"m{i}"] - mi) ** 2
+                          for p in parts)
+                syy = sum(p[f"c{j}_{j}"] + p[f"within{j}"] + p["n"] * (p[f"m{j}"] - mj) ** 2
+                          for p in parts)
                 if sxx > 0 and syy > 0:
                     r = max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
         rows.append((names[i], names[j], r))

@@ -8,7 +8,9 @@
 The calendar is the large table (hundreds of rows per listing).  It is
 joined to the listings once, on the listing key; the per-listing counts of
 ``popularity`` are aggregated from the calendar alone before they meet the
-listings, so that join is between two listing-sized tables.
+listings, so that join is between two listing-sized tables.  Analyses that
+need no single day read ``priced_months`` instead of ``priced``: the same
+prices, summed up per listing and month before the join.
 """
 
 from __future__ import annotations
@@ -47,6 +49,10 @@ DAY_COLUMNS = [
     "require_guest_profile_picture", "require_guest_phone_verification", "year", "month",
 ]
 
+# Columns of the days table that come from the listing alone.
+TRAIT_COLUMNS = [c for c in DAY_COLUMNS
+                 if c not in ("listing_id", "date", "available", "price", "year", "month")]
+
 # Recoded flag values: availability and host type.
 AVAILABLE_CODES = {"t": "free", "f": "booked"}
 SUPERHOST_CODES = {"t": "superhost", "f": "regular"}
@@ -163,6 +169,36 @@ def priced(days: DataFrame) -> DataFrame:
                        & F.col("id").isNotNull())
 
 
+def priced_months(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """The priced days summed up per listing and month, beside the listing's columns.
+
+    ``days`` counts the rows; ``price_sum``, ``min_price`` and ``max_price``
+    describe their prices; ``price`` is the mean and ``price_spread`` the sum
+    of squared deviations from it, exactly 0 where the price never changes.
+    The calendar is reduced before it meets the listings, so the join takes
+    at most one row per listing and month.
+    """
+    months = calendar.where("price is not null and date is not null").select(
+        "listing_id", F.year("date").alias("year"), F.month("date").alias("month"),
+        parse_money("price").alias("price")).groupBy("listing_id", "year", "month").agg(
+            F.count("price").alias("days"), F.sum("price").alias("price_sum"),
+            F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+            (F.var_pop("price") * F.count("price")).alias("price_spread"))
+    mean = F.when(F.col("min_price") == F.col("max_price"), F.col("min_price")) \
+        .otherwise(F.col("price_sum") / F.col("days"))
+    traits = listing_text_as_null(listings).select(TRAIT_COLUMNS).withColumns({
+        "host_is_superhost": recode("host_is_superhost", SUPERHOST_CODES),
+        **{c: parse_money(c) for c in MONEY_COLUMNS if c in TRAIT_COLUMNS},
+        **{c: parse_percent(c) for c in PERCENT_COLUMNS}})
+    return months.withColumn("price", mean) \
+        .join(traits, F.col("listing_id") == F.col("id"))
+
+
+def mean_monthly_price() -> Column:
+    """The mean price of all days behind the grouped rows of :func:`priced_months`."""
+    return F.sum("price_sum") / F.sum("days")
+
+
 def listing_day_counts(calendar: DataFrame) -> DataFrame:
     """Per ``listing_id``: booked and free calendar rows, repeats counting."""
     status = available_status("available")
@@ -202,6 +238,10 @@ def priced_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return priced(days_from_tables(spark, folder))
 
 
+def priced_months_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return priced_months(read_calendar(spark, folder), read_listings(spark, folder))
+
+
 def popularity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return popularity(read_calendar(spark, folder), read_listings(spark, folder))
 

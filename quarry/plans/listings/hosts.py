@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import percent_of
 from quarry.operators.aggregate import describe, group_agg, share_of_total
 from quarry.operators.stats import gaussian_kde, ttest_ind
-from quarry.plans.listings.days import days_from_tables, priced_from_tables
+from quarry.plans.listings.days import (
+    days_from_tables,
+    mean_monthly_price,
+    priced_from_tables,
+    priced_months_from_tables,
+)
 
 # The two host types compared, as the days table spells them.
 HOST_TYPES = ["superhost", "regular"]
@@ -18,32 +23,32 @@ COMMON_PROPERTY_TYPES = ["House", "Apartment"]
 
 def host_type_share(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct priced listings per host type and their rounded percentage."""
-    per = group_agg(priced_from_tables(spark, folder), ["host_is_superhost"],
+    per = group_agg(priced_months_from_tables(spark, folder), ["host_is_superhost"],
                     {"listings": F.count_distinct("id")})
     return share_of_total(per, "listings", "listing_pct", places=2)
 
 
 def monthly_price_by_host_type(spark: SparkSession, folder: str) -> DataFrame:
     """Mean asking price per calendar month and host type."""
-    return group_agg(priced_from_tables(spark, folder), ["year", "month", "host_is_superhost"],
-                     {"mean_price": F.avg("price")})
+    return group_agg(priced_months_from_tables(spark, folder),
+                     ["year", "month", "host_is_superhost"], {"mean_price": mean_monthly_price()})
 
 
 def price_range_by_host_type(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, lowest and highest asking price per host type."""
-    return group_agg(priced_from_tables(spark, folder), ["host_is_superhost"], {
-        "mean_price": F.avg("price"),
-        "min_price": F.min("price"),
-        "max_price": F.max("price"),
+    return group_agg(priced_months_from_tables(spark, folder), ["host_is_superhost"], {
+        "mean_price": mean_monthly_price(),
+        "min_price": F.min("min_price"),
+        "max_price": F.max("max_price"),
     })
 
 
 def price_by_property_and_host(spark: SparkSession, folder: str) -> DataFrame:
     """Mean asking price of houses and apartments per month, year, type and host type."""
-    rows = priced_from_tables(spark, folder).filter(
+    rows = priced_months_from_tables(spark, folder).filter(
         F.col("property_type").isin(COMMON_PROPERTY_TYPES))
     return group_agg(rows, ["month", "year", "property_type", "host_is_superhost"],
-                     {"mean_price": F.avg("price")})
+                     {"mean_price": mean_monthly_price()})
 
 
 def monthly_occupancy_frame(days: DataFrame) -> DataFrame:

@@ -17,7 +17,11 @@ from quarry.operators.stats import (
     ols_diagnostics,
     ols_summary,
 )
-from quarry.plans.listings.days import priced_from_tables
+from quarry.plans.listings.days import (
+    mean_monthly_price,
+    priced_from_tables,
+    priced_months_from_tables,
+)
 
 # Numeric variables screened for correlation, in matrix order.
 CORRELATION_VARIABLES = [
@@ -45,22 +49,27 @@ DUMMY_PREDICTORS = [
 ]
 
 
-def mean_price_by(priced: DataFrame, keys: list[str]) -> DataFrame:
+def daily_price_by(priced: DataFrame, keys: list[str]) -> DataFrame:
     return group_agg(priced, keys, {"mean_price": F.avg("price")})
 
 
+def monthly_price_by(months: DataFrame, keys: list[str]) -> DataFrame:
+    return group_agg(months, keys, {"mean_price": mean_monthly_price()})
+
+
 def distinct_listings_by(priced: DataFrame, keys: list[str]) -> DataFrame:
     return group_agg(priced, keys, {"listings": F.count_distinct("listing_id")})
 
 
 def price_by_property_type(spark: SparkSession, folder: str) -> DataFrame:
     """Mean asking price per calendar month and property type."""
-    return mean_price_by(priced_from_tables(spark, folder), ["year", "month", "property_type"])
+    return monthly_price_by(priced_months_from_tables(spark, folder),
+                            ["year", "month", "property_type"])
 
 
 def price_by_property_type_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Mean asking price per day and property type."""
-    return mean_price_by(priced_from_tables(spark, folder), ["date", "property_type"])
+    return daily_price_by(priced_from_tables(spark, folder), ["date", "property_type"])
 
 
 def daily_listings_by_property_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,54 +79,62 @@ def daily_listings_by_property_type(spark: SparkSession, folder: str) -> DataFra
 
 def property_type_share(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct priced listings per property type and their percentage, largest first."""
-    per = distinct_listings_by(priced_from_tables(spark, folder), ["property_type"])
+    per = distinct_listings_by(priced_months_from_tables(spark, folder), ["property_type"])
     return sort_by(share_of_total(per, "listings", "listing_pct"),
                    ["listings", "property_type"], [False, True])
 
 
 def price_by_room_type(spark: SparkSession, folder: str) -> DataFrame:
     """Mean asking price per calendar month and room type."""
-    return mean_price_by(priced_from_tables(spark, folder), ["year", "month", "room_type"])
+    return monthly_price_by(priced_months_from_tables(spark, folder),
+                            ["year", "month", "room_type"])
 
 
 def price_by_room_type_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Mean asking price per day and room type."""
-    return mean_price_by(priced_from_tables(spark, folder), ["date", "room_type"])
+    return daily_price_by(priced_from_tables(spark, folder), ["date", "room_type"])
 
 
 def listings_by_review_score(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct priced listings per review score."""
-    return distinct_listings_by(priced_from_tables(spark, folder), ["review_scores_rating"])
+    return distinct_listings_by(priced_months_from_tables(spark, folder),
+                                ["review_scores_rating"])
 
 
 def capacity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct priced listings and mean asking price per guest count."""
-    return group_agg(priced_from_tables(spark, folder), ["accommodates"], {
+    return group_agg(priced_months_from_tables(spark, folder), ["accommodates"], {
         "listings": F.count_distinct("listing_id"),
-        "mean_price": F.avg("price"),
+        "mean_price": mean_monthly_price(),
     })
 
 
 def listings_by_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct priced listings per cancellation policy."""
-    return distinct_listings_by(priced_from_tables(spark, folder), ["cancellation_policy"])
+    return distinct_listings_by(priced_months_from_tables(spark, folder), ["cancellation_policy"])
 
 
 def monthly_price_by_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Mean asking price per calendar month and cancellation policy."""
-    return mean_price_by(priced_from_tables(spark, folder),
-                         ["year", "month", "cancellation_policy"])
+    return monthly_price_by(priced_months_from_tables(spark, folder),
+                            ["year", "month", "cancellation_policy"])
 
 
 def monthly_listings_by_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct priced listings per calendar month and cancellation policy."""
-    return distinct_listings_by(priced_from_tables(spark, folder),
+    return distinct_listings_by(priced_months_from_tables(spark, folder),
                                 ["year", "month", "cancellation_policy"])
 
 
 def price_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r of every pair of numeric day variables (below the diagonal)."""
-    return correlation_pairs(priced_from_tables(spark, folder), CORRELATION_VARIABLES)
+    months = priced_months_from_tables(spark, folder).select(
+        "days", "price_spread", *CORRELATION_VARIABLES).persist()
+    try:
+        return correlation_pairs(months, CORRELATION_VARIABLES, weight="days",
+                                 spreads={"price": "price_spread"})
+    finally:
+        months.unpersist()
 
 
 def price_correlations(spark: SparkSession, folder: str) -> DataFrame:

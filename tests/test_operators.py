@@ -120,6 +120,18 @@ def test_correlation_pairwise_complete(spark):
     assert r[("c", "a")] is None and r[("c", "b")] is None
 
 
+def test_correlation_of_summed_up_rows(spark):
+    """Rows that differ in ``a`` only, summed up, correlate as the single rows do."""
+    rows = [(a, b, None if b == 3 else -b * b) for b in (1.0, 2.0, 3.0, 5.0) for a in (b, 7.0, 7.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    summed = df.groupBy("b", "c").agg(F.count("*").alias("n"), F.avg("a").alias("a"),
+                                      (F.var_pop("a") * F.count("*")).alias("spread"))
+    names = ["a", "b", "c"]
+    want = {r[:2]: r.r for r in correlation_pairs(df, names).collect()}
+    got = {r[:2]: r.r for r in correlation_pairs(summed, names, "n", {"a": "spread"}).collect()}
+    assert got == pytest.approx(want) and len(got) == 3
+
+
 def test_least_squares(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 3.0), (3.0, 5.0), (4.0, 6.0)], "x double, y double")
     with_const = {r["term"]: r for r in ols_coefficients(df, "y", ["x"]).collect()}

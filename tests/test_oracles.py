@@ -11,6 +11,7 @@ from quarry.plans.calendar import occupancy, quality
 from quarry.plans.classifier import model as classifier
 from quarry.plans.listings import (
     amenities,
+    comparables,
     days,
     hosts,
     popularity,
@@ -26,7 +27,8 @@ from quarry.streaming import occupancy as occupancy_stream
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
 
-MODULES = [amenities, revenue, trends, days, hosts, popularity, price, profiles, occupancy, quality,
+MODULES = [amenities, comparables, revenue, trends, days, hosts, popularity, price, profiles,
+           occupancy, quality,
            etl, features, labels, message_quality,
            days_stream, occupancy_stream, classifier]
 NAMES = sorted(oracle.all_sql())

@@ -47,3 +47,9 @@ def test_priced_days_prunes_listing_columns(spark, sf0001):
     assert all("description" not in s and "amenities" not in s for s in scans)
     assert any("IsNotNull(price)" in line for line in plan.splitlines()
                if line.startswith("PushedFilters"))
+
+
+def test_calendar_is_summed_up_before_its_join(spark, sf0001):
+    plan = price.price_by_room_type(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    join = next(i for i, line in enumerate(plan.splitlines()) if "Join Inner" in line)
+    assert any("Aggregate [listing_id" in line for line in plan.splitlines()[join:])
