@@ -77,14 +77,13 @@ def correlation_pairs(df: DataFrame, variables: Sequence[str], weight: str | Non
         return spark.createDataFrame([(names[i], names[j], None) for i, j in pairs], schema)
 
     def mean_of(i: int) -> str:
-        arms = " ".join(f"WHEN {k} THEN {p[f'm{i}']!r}" for k, p in patterns.items()
+        arms = " ".join(f"WHEN {k} THEN {p[f'm{i}']!r}D" for k, p in patterns.items()
                         if p[f"m{i}"] is not None)
         return f"(CASE pattern {arms} ELSE 0D END)" if arms else "0D"
 
-    dev = [F.coalesce(F.col(f"v{i}") - F.expr(mean_of(i)), F.lit(0.0))
-           for i in range(len(names))]
-    centred = keyed.select("pattern", "w", *[d.alias(f"d{i}") for i, d in enumerate(dev)])
-    second = [F.sum(F.col("w") * F.col(f"d{i}") * F.col(f"d{j}")).alias(f"c{i}_{j}")
+    centred = keyed.selectExpr("pattern", "w", *[
+        f"coalesce(v{i} - {mean_of(i)}, 0D) AS d{i}" for i in range(len(names))])
+    second = [F.expr(f"sum(w * d{i} * d{j}) AS c{i}_{j}")
               for i, j in [*((i, i) for i in range(len(names))), *pairs]]
     for p in centred.groupBy("pattern").agg(*second).collect():
         patterns[p["pattern"]].update(p.asDict())
