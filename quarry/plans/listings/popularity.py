@@ -18,8 +18,13 @@ from quarry.operators.aggregate import (
     sort_by,
     top_k,
 )
+from quarry.operators.levels import level_odds
 from quarry.plans.listings.days import popularity_from_tables, read_listings
 
+# Traits weighed against each other by ``booking_drivers``.
+DRIVER_TRAITS = ["neighbourhood_cleansed", "property_type", "room_type", "cancellation_policy",
+                 "accommodates", "minimum_nights", "host_is_superhost"]
+
 
 def mean_ratio_by(popularity: DataFrame, key: str) -> DataFrame:
     """Mean non-null booked ratio per non-null ``key``."""
@@ -179,3 +184,9 @@ def stay_discount_popularity(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("listings"),
         F.avg(100 * (1 - F.col("asked") / F.col("full"))).alias("mean_discount_pct"),
         F.avg("booked_ratio").alias("mean_booked_ratio"))
+
+
+def booking_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per value of seven traits: listings, and the odds of a booked day with the others equal."""
+    return level_odds(popularity_from_tables(spark, folder), "booked_ratio", DRIVER_TRAITS) \
+        .withColumnRenamed("rows", "listings")
