@@ -16,6 +16,7 @@ import hashlib
 import itertools
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,10 +187,12 @@ def train(spark: SparkSession, folder: str, grid: dict | None = None) -> dict[st
 def _trained(spark: SparkSession, folder: str, grid: dict | None = None) -> str:
     home = model_home(spark, folder)
     try:
-        spark.read.parquet(f"{home}/metrics").limit(1).collect()
-        return home
-    except Exception:
+        spark.read.parquet(f"{home}/metrics")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return train(spark, folder, grid)["home"]
+    return home
 
 
 def train_message_classifier(spark: SparkSession, folder: str) -> DataFrame:
