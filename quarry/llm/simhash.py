@@ -111,6 +111,23 @@ def _bucket_edges(bits: int):
     return run
 
 
+def bucket_cells(nodes: DataFrame, bits: int = MAX_BITS) -> DataFrame:
+    """The nodes of each bucket that holds several, once per pair of blocks they take part in."""
+    tables = F.array(*(F.struct(F.lit(t).alias("t"), F.col("fingerprint").bitwiseAND(
+        F.lit(m)).alias("k")) for t, m in enumerate(covering_masks(bits))))
+    rows = nodes.select("fingerprint", "node", F.inline(tables))
+    crowded = rows.groupBy("t", "k").agg(F.count("*").alias("n")).where("n > 1")
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
+    other = F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
+    # Spark takes the rows for no larger than the nodes they repeat, and would broadcast them all.
+    return rows.join(crowded.hint("merge"), ["t", "k"]) \
+        .select("t", "k", "fingerprint", "node", own.alias("own"), other) \
+        .select("k", F.col("t").cast("long").alias("t"),
+                (F.least("own", "other").cast("long") * (1 << 31)
+                 + F.greatest("own", "other")).alias("cell"), "fingerprint", "node")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
                     words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
     """(id, fingerprint, component): texts linked, directly or in steps, share a component.
@@ -131,18 +148,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     nodes = nodes.select("fingerprint", F.coalesce(
         "first", F.lit((1 << 63) - 1)).alias("node")).checkpoint()
-    tables = F.array(*(F.struct(F.lit(t).alias("t"), F.col("fingerprint").bitwiseAND(
-        F.lit(m)).alias("k")) for t, m in enumerate(covering_masks(bits))))
-    rows = nodes.select("fingerprint", "node", F.inline(tables))
-    crowded = rows.groupBy("t", "k").agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
-    other = F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
-    cells = rows.join(crowded, ["t", "k"]) \
-        .select("t", "k", "fingerprint", "node", own.alias("own"), other) \
-        .select("k", F.col("t").cast("long").alias("t"),
-                (F.least("own", "other").cast("long") * (1 << 31)
-                 + F.greatest("own", "other")).alias("cell"), "fingerprint", "node")
+    cells = bucket_cells(nodes, bits)
     edges = cells.repartition("k", "t", "cell").sortWithinPartitions("k", "t", "cell") \
         .mapInArrow(_bucket_edges(bits), "a long, b long")
     parts_of = connected_components(edges)
