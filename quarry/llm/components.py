@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.llm.storage import stored
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -16,12 +16,12 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     smaller ones do.  Every step keeps the components, and the edges end as
     stars around the smallest nodes after a number of rounds that grows with
     the logarithm of the graph.  Hot nodes cost one partial minimum per task,
-    and the joins can be split.  Edges are written to the checkpoint folder
-    after each round, so lost executors cost no more than a round.
+    and the joins can be split.  Edges are stored after each round, so lost
+    executors cost no more than a round, and Spark knows their size: it
+    broadcasts the edges of small graphs only.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")) \
-        .where("u > v").distinct().checkpoint()
+    edges = stored(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                   .where("u > v").distinct(), "edges")
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         near = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"),
                                                             F.col("m").alias("v"))
-        edges = near.union(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        edges = stored(near.union(least.select("u", F.col("m").alias("v"))).distinct(), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break

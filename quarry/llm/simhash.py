@@ -146,8 +146,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     prints = stored(fingerprints(docs, id, text, words), "fingerprints")
     # A component of null ids alone still needs a node; no id lies beyond the largest long.
     nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    nodes = nodes.select("fingerprint", F.coalesce(
-        "first", F.lit((1 << 63) - 1)).alias("node")).checkpoint()
+    nodes = stored(nodes.select("fingerprint", F.coalesce(
+        "first", F.lit((1 << 63) - 1)).alias("node")), "nodes")
     cells = bucket_cells(nodes, bits)
     edges = cells.repartition("k", "t", "cell").sortWithinPartitions("k", "t", "cell") \
         .mapInArrow(_bucket_edges(bits), "a long, b long")

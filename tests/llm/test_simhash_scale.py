@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quarry.llm import simhash
+from quarry.llm import components, simhash
+from quarry.llm.storage import stored
 
 
 def test_buckets_are_not_broadcast(spark):
@@ -19,3 +20,13 @@ def test_buckets_are_not_broadcast(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     final = plan.split("== Initial Plan ==")[0]
     assert "SortMergeJoin" in final and "Broadcast" not in final
+
+
+def test_edges_have_a_known_size(spark, monkeypatch):
+    """Broadcasts follow the size of a table, which Spark only guesses for rows made by Python."""
+    joined = []
+    monkeypatch.setattr(components, "stored", lambda df, name: joined.append(name) or stored(df, name))
+    edges = spark.range(20).selectExpr("id as a", "id + 1 as b")
+    found = components.connected_components(edges).collect()
+    assert sorted(found) == [(i, 0) for i in range(21)]
+    assert len(joined) > 2
