@@ -137,7 +137,8 @@ def clean_days(calendar: DataFrame, listings: DataFrame,
         listings = drop_sparse_columns(
             listings, 50.0, keep=[c for c in listings.columns if c not in sparse_candidates])
 
-    joined = left_join_suffixed(calendar, listings, "listing_id", "id")
+    # A task holds its few listings and streams the calendar past them, however long it is.
+    joined = left_join_suffixed(calendar, listings.hint("shuffle_hash"), "listing_id", "id")
     joined = drop_columns_like(joined, "url")
     joined = rename_strict(joined, {"price_x": "price"})
     joined = joined.withColumns({
