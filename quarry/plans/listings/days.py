@@ -70,6 +70,10 @@ TEXT_AND_LOCATION_COLUMNS = [
     "host_acceptance_rate", "state", "city", "is_location_exact",
 ]
 
+# How many files a task may write at once, and the months that the days table opens so.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_MONTHS = 36
+
 # Listing columns the popularity table carries.
 POPULARITY_COLUMNS = [
     "id", "neighbourhood_cleansed", "property_type", "room_type", "cancellation_policy",
@@ -256,10 +260,16 @@ def write_days_table(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """Build the days table, store it at the new ``path`` and read it back.
 
     Stored partitioned by ``year`` and ``month`` so that monthly analyses
-    read only the months they need.
+    read only the months they need.  A task keeps a file open for each month,
+    up to ``OPEN_MONTHS``, so that it needs not sort its rows first.
     """
     days = days_from_tables(spark, folder)
-    table_sink(days, path, mode="errorifexists", partition_by=("year", "month"))
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, str(OPEN_MONTHS))
+    try:
+        table_sink(days, path, mode="errorifexists", partition_by=("year", "month"))
+    finally:
+        spark.conf.set(OPEN_FILES, before)
     return spark.read.schema(days.schema).parquet(path).select(*DAY_COLUMNS)
 
 

@@ -17,3 +17,12 @@ def test_calendar_is_not_sorted_for_its_join(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_months_are_written_side_by_side(spark, sf0001, monkeypatch):
+    seen, sink = [], days.table_sink
+    monkeypatch.setattr(days, "table_sink", lambda *a, **k: seen.append(
+        int(spark.conf.get(days.OPEN_FILES))) or sink(*a, **k))
+    before = spark.conf.get(days.OPEN_FILES)
+    assert days.clean_listing_days(spark, sf0001).count() > 0
+    assert seen[0] >= 12 and spark.conf.get(days.OPEN_FILES) == before
