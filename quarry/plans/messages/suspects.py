@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,25 @@ FOLDS = 4
 AVERAGE_TEXTS = 10
 # No expectation is surer than this.
 LEAST_CHANCE = 0.002
+# A block holds up to two to the power of this many texts.
+BLOCK_BITS = 15
+# Texts whose shares are looked up at once.
+SLICE_TEXTS = 1000
+
+
+def strongest_shares(texts: pa.Table, shares: pa.Table) -> pa.Table:
+    """``texts`` with ``chances``: per label, the largest share of any of a text's words."""
+    table = np.asarray(pc.list_flatten(shares["share"])).reshape(len(shares), -1)
+    known, found = shares["word"].combine_chunks(), []
+    for start in range(0, len(texts), SLICE_TEXTS):
+        words = texts["words"].slice(start, SLICE_TEXTS)
+        rows = np.asarray(pc.index_in(pc.list_flatten(words), value_set=known))
+        ends = np.cumsum(np.asarray(pc.list_value_length(words)))
+        found.append(np.maximum.reduceat(table[rows], np.append(0, ends[:-1])))
+    chances = np.concatenate(found)
+    offsets = np.arange(0, chances.size + 1, chances.shape[1], dtype="int32")
+    return texts.select(["id", "values"]).append_column(
+        "chances", pa.ListArray.from_arrays(offsets, chances.ravel()))
 
 
 def suspicions(texts: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -33,12 +54,19 @@ def suspicions(texts: DataFrame, labels: Sequence[str]) -> DataFrame:
     other texts with that word that have the label.  Equal texts share a fold,
     and a fold learns from the others only, so no text vouches for itself.
     The suspicion grows with the surprise over all labels, from 0 towards 1.
+
+    The shares of a word go once to each block of texts that has it, not to
+    each text: with all labels they are far larger than the word.
     """
     places = range(len(labels))
     # The empty word stands in every text, so its counts are those of an average text.
     words = F.array_append(F.array_distinct(terms("message")), F.lit(""))
-    seen = texts.select("id", "values", F.pmod(F.xxhash64("message"), F.lit(FOLDS)).cast("int")
-                        .alias("fold"), F.explode(words).alias("word"))
+    # Stored, so that the labels are unpacked once and the blocks stay as they are.
+    texts = stored(texts.select(
+        "id", "values", words.alias("words"), F.pmod(F.xxhash64("message"), F.lit(FOLDS)).cast("int")
+        .alias("fold"), F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")),
+        "labelled-texts")
+    seen = texts.select("block", "fold", "values", F.explode("words").alias("word"))
     counts = stored(seen.groupBy("word", "fold").agg(F.count("*").alias("texts"), F.array(*[
         F.coalesce(F.sum(F.get("values", F.lit(i))), F.lit(0)) for i in places]).alias("having")),
         "word-labels")
@@ -57,9 +85,11 @@ def suspicions(texts: DataFrame, labels: Sequence[str]) -> DataFrame:
     shares = stored(counts.join(total, "word").select("word", "fold", share.alias("share")),
                     "word-shares")
 
-    expected = seen.join(shares, ["word", "fold"]).groupBy("id").agg(
-        F.any_value("values").alias("values"),
-        F.array(*[F.max(F.get("share", F.lit(i))) for i in places]).alias("chances"))
+    needed = seen.select("block", "fold", "word").distinct().join(shares, ["word", "fold"]) \
+        .select(F.col("block").alias("for_block"), F.col("fold").alias("for_fold"), "word", "share")
+    expected = texts.groupBy("block", "fold").cogroup(
+        needed.groupBy("for_block", "for_fold")).applyInArrow(
+        strongest_shares, "id long, values array<int>, chances array<double>")
     names = F.array(*map(F.lit, labels))
 
     def surprise(chance, i):
@@ -82,14 +112,13 @@ def labelled_texts(messages: DataFrame, categories: DataFrame, labels: Sequence[
     one = messages.where("message is not null").groupBy("id").agg(F.min("message").alias("message"))
     items = with_items(one.join(packed, "id"))
     value = lambda label: item_value(F.col("__names"), F.col("__values"), label).try_cast("int")
-    return items.select("id", "message", F.array(*[
-        F.when(value(label) > 0, 1).when(value(label) == 0, 0) for label in labels]).alias("values"))
+    return items.select("id", "message", F.transform(
+        F.array(*map(F.lit, labels)).cast("array<string>"), lambda label: F.when(value(label) > 0, 1)
+        .when(value(label) == 0, 0)).alias("values"))
 
 
 def suspect_message_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Per message: how likely one of its labels is wrong, and which one most."""
     categories = read_categories(spark, folder)
     labels = label_names(categories)
-    # Stored, so that the labels are unpacked once.
-    return suspicions(stored(labelled_texts(read_messages(spark, folder), categories, labels),
-                             "labelled-texts"), labels)
+    return suspicions(labelled_texts(read_messages(spark, folder), categories, labels), labels)

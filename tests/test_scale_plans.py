@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from quarry.plans.listings import days
+from quarry.plans.messages import suspects
 
 
 def executed_plan(df) -> str:
@@ -26,3 +27,8 @@ def test_months_are_written_side_by_side(spark, sf0001, monkeypatch):
     before = spark.conf.get(days.OPEN_FILES)
     assert days.clean_listing_days(spark, sf0001).count() > 0
     assert seen[0] >= 12 and spark.conf.get(days.OPEN_FILES) == before
+
+
+def test_texts_are_not_sorted_with_the_shares_of_their_words(spark, sf0001):
+    plan = executed_plan(suspects.suspect_message_labels(spark, sf0001))
+    assert "SortAggregate" not in plan and "CoGroup" in plan
