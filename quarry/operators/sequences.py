@@ -80,9 +80,10 @@ def coverage(calendar: DataFrame, days: int = 365, key: str = "listing_id",
 def last_known(value: str, key: str = "listing_id", date: str = "date") -> Column:
     """The key's latest non-null value up to the row's date, or else its first later one.
 
-    For tables with one row per key and date.
+    For tables with one row per key and date.  Where no value came before, the
+    first later one is the first of all, which Spark finds once per key.
     """
     along = Window.partitionBy(key).orderBy(date)
-    later = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return F.coalesce(F.last(value, ignorenulls=True).over(along),
-                      F.first(value, ignorenulls=True).over(later))
+                      F.first(value, ignorenulls=True).over(whole))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import parse_money
 from quarry.operators.sequences import last_known
 from quarry.plans.listings.days import popularity_from_tables, read_calendar, read_listings
+from quarry.sources.tables import stored
 
 # Width of a price level, in percent of the usual price.
 LEVEL_PCT = 20
@@ -92,7 +93,8 @@ def revenue_by_price_level(spark: SparkSession, folder: str) -> DataFrame:
     The level is a listing's price in percent of the median price of listings
     in its neighbourhood with its room type and capacity, rounded down to a
     multiple of 20.  Prices are compared in cents, so that no rounding moves a
-    listing to another level.  Earnings are a share of that median price.
+    listing to another level.  Earnings are a share of that median price.  The
+    rated listings are stored, so that the calendar is valued once.
     """
     group = ["neighbourhood_cleansed", "room_type", "accommodates"]
     revenue = estimated_booking_revenue(spark, folder).where("estimated_revenue is not null") \
@@ -100,6 +102,7 @@ def revenue_by_price_level(spark: SparkSession, folder: str) -> DataFrame:
     rated = popularity_from_tables(spark, folder).where("price > 0 and booked_ratio is not null") \
         .select("id", *group, "price", "booked_ratio", (F.col("booked") + F.col("free")).alias("days")) \
         .join(revenue, "id").withColumn("cents", F.round(F.col("price") * 100).cast("long"))
+    rated = stored(rated, "rated-listings")
     usual = rated.groupBy(*group).agg(F.count("*").alias("like"), F.expr(
         "cast(round(2 * percentile(cents, 0.5)) as long)").alias("twice_usual")).where("like > 1")
     same = [rated[c].eqNullSafe(usual[c]) for c in group]

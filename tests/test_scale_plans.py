@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quarry.plans.listings import days
+from quarry.plans.listings import days, revenue
 from quarry.plans.messages import suspects
 
 
@@ -32,3 +32,9 @@ def test_months_are_written_side_by_side(spark, sf0001, monkeypatch):
 def test_texts_are_not_sorted_with_the_shares_of_their_words(spark, sf0001):
     plan = executed_plan(suspects.suspect_message_labels(spark, sf0001))
     assert "SortAggregate" not in plan and "CoGroup" in plan
+
+
+def test_first_price_is_found_once_per_listing(spark, sf0001):
+    plan = executed_plan(revenue.estimated_booking_revenue(spark, sf0001))
+    assert "unboundedpreceding$(), unboundedfollowing$()" in plan
+    assert "currentrow$(), unboundedfollowing$()" not in plan
