@@ -1,8 +1,8 @@
 """Calendar data quality: conflicting days and rule checks with a quarantine.
 
 Every check is a column expression or a join against a pre-aggregated,
-de-duplicated key set, so the checks run in one pass over the calendar and
-a listing with a huge number of rows is never gathered in one task.
+de-duplicated key set.  The calendar is shuffled once, by listing; only a
+listing with a huge number of rows is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from quarry.operators.joins import key_membership
 from quarry.operators.sequences import span_start
 from quarry.plans.listings.days import read_calendar, read_listings
 from quarry.session import fresh_work_path
-from quarry.sources.tables import table_sink
+from quarry.sources.tables import stored, table_sink
 
 # Names of the checks, in report order.
 CHECKS = [
@@ -27,6 +27,10 @@ MONEY_PATTERN = r"^\$[0-9]{1,3}(,[0-9]{3})*\.[0-9]{2}\z"
 CALENDAR_COLUMNS = ["listing_id", "date", "available", "price"]
 # Copies of one row that are written together.
 PIECE_ROWS = 10_000
+# A listing with more calendar rows than this is not checked by one task.
+LISTING_ROWS = 1_000_000
+# Calendar rows that a task checks, about.
+TASK_ROWS = 500_000
 
 
 def day_states(calendar: DataFrame) -> DataFrame:
@@ -57,12 +61,35 @@ def calendar_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def flag_calendar(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """The calendar rows with ``failed_checks``: the names of the checks each row fails.
 
-    Identical rows are checked once, as a group with a count, and repeated
-    again at the end; ``repeated_row`` marks all but one of them.  A large
-    group is dealt out in pieces of ``PIECE_ROWS``, so that no task has to
-    write all of it.
+    All rows of a listing are checked by one task, after one shuffle.  Listings
+    of more than ``LISTING_ROWS`` rows are checked apart: their groups of
+    identical rows are spread over the tasks, and a large group is dealt out
+    in pieces of ``PIECE_ROWS``, so that no task has to write all of it.
     """
-    first_day, last_day = span_start(calendar, 365)
+    span = span_start(calendar, 365)
+    huge = stored(calendar.groupBy("listing_id").agg(F.count("*").alias("rows"))
+                  .where(F.col("rows") > LISTING_ROWS).select(F.col("listing_id").alias("__huge")),
+                  "huge-listings")
+    is_huge = F.col("listing_id").eqNullSafe(F.col("__huge"))
+    tasks = calendar.count() // TASK_ROWS + 1
+    usual = _flag_groups(calendar.join(huge, is_huge, "left_anti").repartition(tasks, "listing_id"),
+                         listings.select("id").repartition(tasks, "id"), span)
+    spread = _flag_groups(calendar.join(huge, is_huge, "left_semi"), listings, span)
+    pieces = spread.select(*CALENDAR_COLUMNS, "failed_checks", "__copies", F.explode(
+        F.sequence(F.lit(0).cast("bigint"), F.col("__copies") - 1,
+                   F.lit(PIECE_ROWS).cast("bigint"))).alias("__from"))
+    pieces = pieces.repartition("listing_id", "date", "__from").withColumn(
+        "__copies", F.least(F.col("__copies") - F.col("__from"), F.lit(PIECE_ROWS))).drop("__from")
+    return usual.union(pieces).select(*CALENDAR_COLUMNS, "failed_checks", F.explode(
+        F.array_repeat(F.lit(0), F.col("__copies").cast("int"))).alias("__copy")).drop("__copy")
+
+
+def _flag_groups(calendar: DataFrame, listings: DataFrame, span: tuple) -> DataFrame:
+    """Each different row once, with ``failed_checks`` and ``__copies``, its number.
+
+    ``repeated_row`` marks all but one copy, so a repeated row comes as two groups.
+    """
+    first_day, last_day = span
     groups = calendar.groupBy(*CALENDAR_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
     groups = groups.withColumn("__states", F.count(F.lit(1)).over(
         Window.partitionBy("listing_id", "date")))
@@ -86,13 +113,7 @@ def flag_calendar(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     flags = copies.select(*CALENDAR_COLUMNS, "__copies", F.array(
         *[F.when(rules[c], F.lit(c)) for c in CHECKS]).alias("__failed"))
     failed = F.filter("__failed", lambda x: x.isNotNull())
-    pieces = flags.select(*CALENDAR_COLUMNS, failed.alias("failed_checks"), "__copies", F.explode(
-        F.sequence(F.lit(0).cast("bigint"), F.col("__copies") - 1,
-                   F.lit(PIECE_ROWS).cast("bigint"))).alias("__from"))
-    size = F.least(F.col("__copies") - F.col("__from"), F.lit(PIECE_ROWS)).cast("int")
-    return pieces.repartition("listing_id", "date", "__from").select(
-        *CALENDAR_COLUMNS, "failed_checks", F.explode(F.array_repeat(F.lit(0), size)).alias("__copy")) \
-        .drop("__copy")
+    return flags.select(*CALENDAR_COLUMNS, failed.alias("failed_checks"), "__copies")
 
 
 def check_counts(flagged: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from quarry.plans.calendar import quality
 from quarry.plans.listings import days, revenue
 from quarry.plans.messages import suspects
 
@@ -38,3 +41,21 @@ def test_first_price_is_found_once_per_listing(spark, sf0001):
     plan = executed_plan(revenue.estimated_booking_revenue(spark, sf0001))
     assert "unboundedpreceding$(), unboundedfollowing$()" in plan
     assert "currentrow$(), unboundedfollowing$()" not in plan
+
+
+def test_calendar_is_shuffled_once_for_its_checks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 10_000)
+    plan = executed_plan(quality.flag_calendar(days.read_calendar(spark, sf0001),
+                                               days.read_listings(spark, sf0001)))
+    usual = plan[:plan.index("LeftAnti")]
+    assert "hashpartitioning(listing_id" in usual
+    assert not re.search(r"hashpartitioning\(listing_id#\d+L?, date", usual)
+
+
+def test_huge_listings_are_checked_alike(spark, sf0001, monkeypatch):
+    rows = lambda: sorted(map(repr, quality.flag_calendar(
+        days.read_calendar(spark, sf0001), days.read_listings(spark, sf0001)).collect()))
+    usual = rows()
+    monkeypatch.setattr(quality, "LISTING_ROWS", 370)
+    monkeypatch.setattr(quality, "PIECE_ROWS", 1)
+    assert rows() == usual
