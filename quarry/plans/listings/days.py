@@ -174,6 +174,14 @@ def priced(days: DataFrame) -> DataFrame:
                        & F.col("id").isNotNull())
 
 
+def listing_traits(listings: DataFrame) -> DataFrame:
+    """The listings with the columns of the days table that come from them, cleaned alike."""
+    return listing_text_as_null(listings).select(TRAIT_COLUMNS).withColumns({
+        "host_is_superhost": recode("host_is_superhost", SUPERHOST_CODES),
+        **{c: parse_money(c) for c in MONEY_COLUMNS if c in TRAIT_COLUMNS},
+        **{c: parse_percent(c) for c in PERCENT_COLUMNS}})
+
+
 def priced_months(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """The priced days summed up per listing and month, beside the listing's columns.
 
@@ -191,12 +199,8 @@ def priced_months(calendar: DataFrame, listings: DataFrame) -> DataFrame:
             (F.var_pop("price") * F.count("price")).alias("price_spread"))
     mean = F.when(F.col("min_price") == F.col("max_price"), F.col("min_price")) \
         .otherwise(F.col("price_sum") / F.col("days"))
-    traits = listing_text_as_null(listings).select(TRAIT_COLUMNS).withColumns({
-        "host_is_superhost": recode("host_is_superhost", SUPERHOST_CODES),
-        **{c: parse_money(c) for c in MONEY_COLUMNS if c in TRAIT_COLUMNS},
-        **{c: parse_percent(c) for c in PERCENT_COLUMNS}})
     return months.withColumn("price", mean) \
-        .join(traits, F.col("listing_id") == F.col("id"))
+        .join(listing_traits(listings), F.col("listing_id") == F.col("id"))
 
 
 def mean_monthly_price() -> Column:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import parse_money
-from quarry.operators.aggregate import group_agg
-from quarry.plans.listings.days import priced_from_tables, read_calendar, read_listings
+from quarry.operators.aggregate import group_agg, non_null_keys
+from quarry.plans.listings.days import listing_traits, read_calendar, read_listings
+from quarry.sources.tables import stored
 
 # What makes two listings alike.
 LIKENESS = ["neighbourhood_cleansed", "property_type", "room_type", "accommodates"]
@@ -78,14 +81,30 @@ def listing_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     return price_trend(known_asking_prices(spark, folder))
 
 
-def host_premium(days: DataFrame) -> DataFrame:
+def numbered_likeness(listings: DataFrame) -> DataFrame:
+    """(id, host_is_superhost, likeness) of the listings that are like one of the other host type.
+
+    ``likeness`` is a number that like listings share.
+    """
+    traits = non_null_keys(listing_traits(listings), LIKENESS).where(
+        "host_is_superhost in ('superhost', 'regular')").select("id", "host_is_superhost", *LIKENESS)
+    kinds = traits.groupBy(*LIKENESS).agg(F.count_if(F.col("host_is_superhost") == "superhost")
+                                          .alias("superhosts"), F.count("*").alias("all")) \
+        .where("superhosts > 0 and superhosts < all")
+    # Stored, so that the numbers stay as they are.
+    numbers = stored(kinds.select(*LIKENESS, F.monotonically_increasing_id().alias("likeness")),
+                     "likeness")
+    return traits.join(numbers, LIKENESS).select("id", "host_is_superhost", "likeness")
+
+
+def host_premium(days: DataFrame, likeness: Sequence[str] = LIKENESS) -> DataFrame:
     """Per month: what superhosts ask and what regular hosts ask for a like listing that day.
 
     Groups of like listings on one day that hold both host types count, each
     with the weight of its superhost rows.
     """
     of = lambda host: F.when(F.col("host_is_superhost") == host, F.col("price"))
-    groups = group_agg(days, [*LIKENESS, "date"], {
+    groups = group_agg(days, [*likeness, "date"], {
         "rows": F.count(of("superhost")), "superhost": F.sum(of("superhost")),
         "regular": F.avg(of("regular"))}).where("superhost is not null and regular is not null")
     months = groups.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
@@ -97,5 +116,14 @@ def host_premium(days: DataFrame) -> DataFrame:
 
 
 def superhost_price_premium(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month: how much more superhosts ask than regular hosts for a like listing."""
-    return host_premium(priced_from_tables(spark, folder))
+    """Per month: how much more superhosts ask than regular hosts for a like listing.
+
+    The days of like listings meet before they are grouped: a task that had days
+    of all listings would hold a group for nearly every likeness and date.
+    """
+    like = numbered_likeness(read_listings(spark, folder)).hint("shuffle_hash")
+    days = read_calendar(spark, folder).where("price is not null and date is not null") \
+        .select("listing_id", "date", parse_money("price").alias("price")).where("price is not null") \
+        .join(like, F.col("listing_id") == F.col("id"))
+    return host_premium(days.select("likeness", "date", "host_is_superhost", "price")
+                        .repartition("likeness", "date"), ["likeness"])

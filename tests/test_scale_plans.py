@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from quarry.plans.calendar import quality
-from quarry.plans.listings import days, revenue
+from quarry.plans.listings import days, revenue, trends
 from quarry.plans.messages import suspects
 
 
@@ -59,3 +59,8 @@ def test_huge_listings_are_checked_alike(spark, sf0001, monkeypatch):
     monkeypatch.setattr(quality, "LISTING_ROWS", 370)
     monkeypatch.setattr(quality, "PIECE_ROWS", 1)
     assert rows() == usual
+
+
+def test_like_listings_meet_before_their_days_are_grouped(spark, sf0001):
+    plan = executed_plan(trends.superhost_price_premium(spark, sf0001))
+    assert re.search(r"hashpartitioning\(likeness#\d+L, date#\d+, \d+\), REPARTITION", plan)
