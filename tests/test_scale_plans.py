@@ -52,11 +52,15 @@ def test_calendar_is_shuffled_once_for_its_checks(spark, sf0001, monkeypatch):
     assert not re.search(r"hashpartitioning\(listing_id#\d+L?, date", usual)
 
 
-def test_huge_listings_are_checked_alike(spark, sf0001, monkeypatch):
-    rows = lambda: sorted(map(repr, quality.flag_calendar(
-        days.read_calendar(spark, sf0001), days.read_listings(spark, sf0001)).collect()))
+def test_huge_listings_are_checked_alike(spark, monkeypatch):
+    calendar = spark.sql("""select id % 3 as listing_id, date_add(date'2016-01-04', int(id % 7)) as date,
+        if(id % 5 = 0, 'f', 't') as available, if(id % 4 = 0, null, '$9.00') as price
+        from range(90) where id % 3 < 2 or id < 20""")
+    listings = spark.createDataFrame([(0,), (2,)], "id long")
+    rows = lambda: sorted(map(repr, quality.flag_calendar(calendar, listings).collect()))
     usual = rows()
-    monkeypatch.setattr(quality, "LISTING_ROWS", 370)
+    assert len(usual) == calendar.count()
+    monkeypatch.setattr(quality, "LISTING_ROWS", 10)
     monkeypatch.setattr(quality, "PIECE_ROWS", 1)
     assert rows() == usual
 
